@@ -164,7 +164,7 @@ def run_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
     from aerolake.schemas import DEPARTURES
     from aerolake.sources.tables import table_path
 
-    database = f"lake_{uuid.uuid4().hex[:10]}"
+    database = session.fresh_database(spark, "lake")
     name = create_external_table(spark, database, "departures", table_path(data_dir, "departures"),
                                  DEPARTURES)
     rows = spark.sql(f"SELECT * FROM {name}")

@@ -24,6 +24,7 @@ def spark():
     session = build_session("aerolake-tests", "local[4]", {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-warehouse-"),
     })
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
