@@ -18,10 +18,14 @@ _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """All rows of ``df`` sorted by ``order``, with ``name`` numbering them
     1..n.  Rows equal in every sort key may take each other's positions."""
-    ordered = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    # One range exchange feeds both branches (Spark reuses it): the sorted
+    # rows, and a count per range partition that needs no sort.
+    ranged = df.repartitionByRange(*order)
+    ordered = ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_rid"), _PART_SHIFT)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _PART_SHIFT) - 1))
-    counts = ordered.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy(F.spark_partition_id().cast("bigint").alias("_part")).agg(
+        F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
         F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
