@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from aerolake import schemas, session
 from aerolake.sources.landed import (
-    csv_object_summary, json_array_length, object_inventory, objects_modified_after,
-    parse_csv_objects, parse_json_array_objects, select_objects,
+    header_names, object_inventory, objects_modified_after, parse_csv_objects,
+    parse_json_array_objects, records, select_objects,
 )
 from aerolake.sources.tables import read_table
 
@@ -77,57 +77,64 @@ def object_kind(key: F.Column) -> F.Column:
     return F.when(last.startswith("_") | last.startswith("."), "marker").otherwise(segment)
 
 
+def _expected_header(kind: F.Column) -> F.Column:
+    """The sorted column names a landed CSV of ``kind`` must carry."""
+    expr = F.lit(None).cast("array<string>")
+    for name, schema in CSV_KINDS.items():
+        expr = F.when(kind == name, F.array_sort(F.array(*[F.lit(c) for c in schema.fieldNames()]))) \
+            .otherwise(expr)
+    return expr
+
+
+def with_ingest_status(landing: DataFrame) -> DataFrame:
+    """Add ``kind``, ``status`` and ``records`` to every object.
+
+    Every value comes from the object's own key and content, so this is a
+    projection: no join, no shuffle of object contents.
+    """
+    key, content = F.col("object_key"), F.col("content")
+    kind = object_kind(key)
+    recs = records(content)
+    is_csv = kind.isin(*CSV_KINDS) & key.endswith(".csv")
+    is_json = kind.isin(*JSON_KINDS) & key.endswith(".json")
+    header_ok = F.array_sort(header_names(F.element_at(recs, 1))) == _expected_header(kind)
+    json_items = F.json_array_length(content)
+    status = (F.when(kind == "marker", "skipped")
+              .when(F.octet_length(content) == 0, "empty")
+              .when(is_csv & header_ok & (F.size(recs) <= 1), "header_only")
+              .when(is_csv & header_ok, "loaded")
+              .when(is_json & json_items.isNotNull(), "loaded")
+              .otherwise("rejected"))
+    count = (F.when(status != "loaded", F.lit(0))
+             .when(is_csv, F.size(recs) - 1)
+             .otherwise(json_items)).cast("bigint")
+    return landing.select("*", kind.alias("kind"), status.alias("status"), count.alias("records"))
+
+
 def ingest_accounting(landing: DataFrame) -> DataFrame:
     """One row per object: kind, status ('skipped' marker, 'empty',
     'rejected', 'header_only' or 'loaded') and the records loaded."""
-    key = F.col("object_key")
-    kind = object_kind(key)
-    size = F.octet_length("content")
-    parts = []
-    for name, schema in CSV_KINDS.items():
-        objs = landing.where((kind == name) & key.endswith(".csv") & (size > 0))
-        parts.append(csv_object_summary(objs, [f.name for f in schema.fields])
-                     .select("object_key", "header_ok", "records"))
-    for name in JSON_KINDS:
-        objs = landing.where((kind == name) & key.endswith(".json") & (size > 0))
-        parts.append(objs.select(
-            "object_key",
-            (F.json_array_length("content").isNotNull()).alias("header_ok"),
-            json_array_length(F.col("content")).alias("records")))
-    checked = parts[0]
-    for p in parts[1:]:
-        checked = checked.unionByName(p)
-    base = landing.select("object_key", kind.alias("kind"), size.alias("_size"))
-    joined = base.join(checked, on="object_key", how="left")
-    is_json = F.col("object_key").endswith(".json")
-    status = (F.when(F.col("kind") == "marker", "skipped")
-              .when(F.col("_size") == 0, "empty")
-              .when(F.col("header_ok").isNull() | ~F.col("header_ok"), "rejected")
-              .when(~is_json & (F.col("records") == 0), "header_only")
-              .otherwise("loaded"))
-    records = F.when(status == "loaded", F.col("records")).otherwise(F.lit(0)).cast("bigint")
-    return joined.select("object_key", "kind", status.alias("status"), records.alias("records"))
+    return with_ingest_status(landing).select("object_key", "kind", "status", "records")
 
 
 def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
     """Ingest every landed object by kind into typed Parquet tables under
     ``out_dir/<kind>`` and quarantine the keys of rejected objects under
     ``out_dir/quarantine``.  Returns the per-object accounting."""
-    accounting = ingest_accounting(landing)
-    accounting.write.mode("overwrite").parquet(f"{out_dir}/accounting")
-    accounting = spark.read.parquet(f"{out_dir}/accounting")
-    loaded = landing.join(accounting.where(F.col("status") == "loaded").select("object_key"),
-                          on="object_key", how="left_semi")
+    checked = with_ingest_status(landing)
+    loaded = checked.where(F.col("status") == "loaded")
     for kind in CSV_KINDS:
-        (landed_csv(loaded, kind, source_key="source_key")
+        (landed_csv(loaded.where(F.col("kind") == kind), kind, source_key="source_key")
          .write.mode("overwrite").parquet(f"{out_dir}/{kind}"))
-    for kind in JSON_KINDS:
-        objects = select_objects(loaded, f"{PREFIX}{kind}/", ".json")
-        (parse_json_array_objects(objects, JSON_KINDS[kind], source_key="source_key")
+    for kind, schema in JSON_KINDS.items():
+        (parse_json_array_objects(loaded.where(F.col("kind") == kind), schema, source_key="source_key")
          .write.mode("overwrite").parquet(f"{out_dir}/{kind}"))
-    (accounting.where(F.col("status") == "rejected").select("object_key", "kind")
+    accounting = checked.select("object_key", "kind", "status", "records")
+    accounting.write.mode("overwrite").parquet(f"{out_dir}/accounting")
+    stored = spark.read.parquet(f"{out_dir}/accounting")
+    (stored.where(F.col("status") == "rejected").select("object_key", "kind")
      .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    return accounting
+    return stored
 
 
 # Runners over a data folder holding the landing_files and input_manifest tables.

@@ -6,14 +6,14 @@ from aerolake.sources.files import (
     read_parquet, read_partitioned, read_modified_after, inventory_files,
 )
 from aerolake.sources.landed import (
-    parse_csv_objects, csv_object_summary, parse_json_array_objects,
+    parse_csv_objects, parse_json_array_objects,
     select_objects, object_inventory, objects_modified_after,
 )
 
 __all__ = [
     "read_table", "read_csv", "read_csv_dialect", "read_json", "read_json_array",
     "read_orc", "read_parquet", "read_partitioned", "read_modified_after",
-    "inventory_files", "parse_csv_objects", "csv_object_summary",
+    "inventory_files", "parse_csv_objects",
     "parse_json_array_objects", "select_objects", "object_inventory",
     "objects_modified_after",
 ]
