@@ -59,6 +59,13 @@ def validate_feedback(spark: SparkSession, feedback: DataFrame, database: str) -
     return stored
 
 
+def dedupe_feedback(feedback: DataFrame) -> DataFrame:
+    """Feedback with repeated deliveries collapsed: one row per
+    ``feedback_id`` (rows sharing an id are copies of one submission).
+    Shuffles on the id, which is spread evenly, so no task gets a hot key."""
+    return feedback.dropDuplicates(["feedback_id"])
+
+
 def _t(spark, data_dir, name):
     return read_table(spark, data_dir, name)
 
@@ -95,6 +102,10 @@ def run_load_timestamp(spark: SparkSession, data_dir: str,
     return load_timestamp(_t(spark, data_dir, "flight_delays"), load_time)
 
 
+def run_feedback_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dedupe_feedback(_t(spark, data_dir, "feedback"))
+
+
 def run_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return tail(_t(spark, data_dir, "feedback"), ["submitted_at", "feedback_id"], n)
 
@@ -179,6 +190,8 @@ SELECT flight_number, origin, destination, delay_minutes,
 FROM flight_delays
 """
 
+FEEDBACK_DEDUP_SQL = "SELECT DISTINCT * FROM feedback"
+
 TAIL_SQL = """
 SELECT feedback_id, flight_number, customer_id, rating, submitted_at, comment, 6 - r AS position
 FROM (SELECT *, row_number() OVER (ORDER BY submitted_at DESC, feedback_id DESC) AS r FROM feedback)

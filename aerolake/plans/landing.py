@@ -188,3 +188,53 @@ FROM input_manifest m
 WHERE NOT EXISTS (SELECT 1 FROM landing_files l
                   WHERE l.object_key = m.object_key AND strlen(l.content) > 0)
 """
+
+
+def arrival_lag(landing: DataFrame, on_time_days: int = 3) -> DataFrame:
+    """Per landing kind, how objects arrived relative to the date of their
+    ``dt=YYYY-MM-DD`` folder: ``on_time`` (from that midnight up to
+    ``on_time_days`` days later, inclusive), ``late`` (after that) or
+    ``early`` (before that midnight), with the largest lag in days.
+    Markers and objects without a ``dt=`` folder are left out."""
+    key = F.col("object_key")
+    folder_day = F.try_to_date(F.regexp_extract(key, r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/", 1),
+                               "yyyy-MM-dd")
+    start = folder_day.cast("timestamp_ntz")
+    # Naive timestamps: the difference is wall-clock time, with no time-zone
+    # or daylight-saving shift.
+    lag_micros = F.timestamp_diff("MICROSECOND", start, F.col("modified_at"))
+    day_micros = 86_400_000_000
+    dated = (landing.select(object_kind(key).alias("kind"), lag_micros.alias("_lag"))
+             .where((F.col("kind") != "marker") & F.col("_lag").isNotNull()))
+    return dated.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("objects"),
+        F.count(F.when((F.col("_lag") >= 0) & (F.col("_lag") <= on_time_days * day_micros), 1))
+        .alias("on_time"),
+        F.count(F.when(F.col("_lag") > on_time_days * day_micros, 1)).alias("late"),
+        F.count(F.when(F.col("_lag") < 0, 1)).alias("early"),
+        (F.max("_lag") / F.lit(float(day_micros))).alias("max_lag_days"),
+    )
+
+
+def run_landing_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrival_lag(read_table(spark, data_dir, "landing_files"))
+
+
+LANDING_ARRIVAL_LAG_SQL = """
+WITH o AS (
+  SELECT regexp_extract(object_key, '^landing/([^/]*)/', 1) AS kind,
+         regexp_extract(object_key, '([^/]*)$', 1) AS last,
+         try_strptime(regexp_extract(object_key, '/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/', 1), '%Y-%m-%d')
+           AS day_start,
+         modified_at
+  FROM landing_files),
+d AS (
+  SELECT kind, epoch_us(modified_at) - epoch_us(day_start) AS lag FROM o
+  WHERE day_start IS NOT NULL AND NOT (starts_with(last, '_') OR starts_with(last, '.')))
+SELECT kind, count(*) AS objects,
+       count(*) FILTER (WHERE lag >= 0 AND lag <= 3 * 86400000000) AS on_time,
+       count(*) FILTER (WHERE lag > 3 * 86400000000) AS late,
+       count(*) FILTER (WHERE lag < 0) AS early,
+       max(lag) / 86400000000.0 AS max_lag_days
+FROM d GROUP BY kind
+"""

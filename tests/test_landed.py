@@ -171,3 +171,18 @@ def test_missing_inputs_counts_empty_as_missing(spark):
         schemas.INPUT_MANIFEST)
     got = sorted(tuple(r) for r in landing.missing_inputs(manifest, landed).collect())
     assert got == [(1, dt.date(2025, 1, 1), "b.csv"), (2, dt.date(2025, 1, 2), "c.csv")]
+
+
+def test_arrival_lag_bounds_ignore_daylight_saving(spark):
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+    try:
+        df = spark.createDataFrame([
+            ("landing/feedback/dt=2025-03-30/a.csv", dt.datetime(2025, 4, 2, 0, 0), "x"),
+            ("landing/feedback/dt=2025-03-30/b.csv", dt.datetime(2025, 4, 2, 0, 0, 1), "x"),
+            ("landing/feedback/dt=2025-03-30/c.csv", dt.datetime(2025, 3, 29, 23, 0), "x"),
+            ("landing/feedback/dt=2025-03-30/_m.done", dt.datetime(2025, 3, 30), ""),
+            ("landing/feedback/undated.csv", dt.datetime(2025, 3, 30), "x")], schemas.LANDING_FILES)
+        got = [tuple(r) for r in landing.arrival_lag(df).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [("feedback", 3, 1, 1, 1, pytest.approx(3 + 1 / 86400))]
