@@ -13,6 +13,7 @@ listed.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,18 +72,23 @@ def make_table_loader(table: str, log_table: str, columns: list[str]):
     """A ``foreachBatch`` function loading each micro-batch into ``table``
     idempotently.
 
-    Each batch is written into its own ``load_batch`` partition with
-    dynamic partition overwrite, so a replayed batch replaces exactly what
-    its first attempt wrote; batch ids already recorded in ``log_table``
-    are skipped outright.
+    Each batch is written into its own ``load_batch`` partition with a
+    partition overwrite, so a replayed batch replaces exactly what its
+    first attempt wrote; batch ids already recorded in ``log_table`` are
+    skipped outright.
     """
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if _committed(spark, log_table, batch_id):
             return
-        rows = batch.select(*columns).withColumn("load_batch", F.lit(batch_id).cast("bigint"))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .insertInto(table))
+        view = f"batch_rows_{uuid.uuid4().hex[:12]}"
+        batch.select(*columns).createOrReplaceTempView(view)
+        try:
+            # A static partition spec replaces exactly this batch's partition.
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_batch = {int(batch_id)}) "
+                      f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
         spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").insertInto(log_table)
 
     return load
