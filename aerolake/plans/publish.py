@@ -13,7 +13,7 @@ from aerolake.operators.compare import multiset_difference
 from aerolake.plans.delay_rating import delay_rating_summary
 from aerolake.schemas import DELAY_RATING_SUMMARY, FEEDBACK
 from aerolake.sinks import writers
-from aerolake.sources.files import read_csv, read_parquet, read_partitioned
+from aerolake.sources.files import read_csv, read_parquet, read_partitioned, select_from_files
 from aerolake.sources.tables import read_table, table_path
 
 
@@ -75,9 +75,8 @@ def run_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_file_select(spark: SparkSession, data_dir: str, min_km: float = 30.0) -> DataFrame:
     """``SELECT * ... WHERE distance_km > min_km`` straight over the stored
     Parquet files; the predicate reaches the file scan."""
-    path = table_path(data_dir, "departures")
-    return spark.sql(f"SELECT * FROM parquet.`{path}` WHERE distance_km > :min_km",
-                     args={"min_km": min_km})
+    return select_from_files(spark, table_path(data_dir, "departures"), "parquet",
+                             f"distance_km > {float(min_km)!r}")
 
 
 def run_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,6 +61,40 @@ def read_csv_dialect(spark: SparkSession, path: str | list[str], schema: StructT
     return spark.read.options(**opts).schema(schema).csv(path)
 
 
+def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: StructType,
+                       source_key: str | None = None, line_sep: str | None = None) -> DataFrame:
+    """Read CSV files whose headers list the columns in differing orders.
+
+    Each file is read whole (one row per file) and parsed with the landed
+    object parser, which finds every column by its header name; see
+    :func:`aerolake.sources.landed.parse_csv_objects`.  Files are spread
+    over tasks; one file is parsed by one task.  ``source_key`` adds the
+    file path as a column.
+    """
+    from aerolake.sources.landed import parse_csv_objects
+
+    files = spark.read.text(path, wholetext=True)
+    objects = files.select(F.col("_metadata.file_path").alias("object_key"),
+                           F.col("value").alias("content"))
+    return parse_csv_objects(objects, schema, source_key=source_key, line_sep=line_sep)
+
+
+def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
+                      columns: list[str] | None = None, schema: StructType | None = None,
+                      **options: str) -> DataFrame:
+    """``SELECT columns FROM files WHERE where`` straight over stored files
+    of format ``fmt`` (parquet, orc, json, csv); ``where`` is a SQL
+    predicate.  For columnar formats the predicate and the column list
+    reach the file scan."""
+    if fmt == "csv":
+        options = {**CSV_READ_OPTIONS, **options}
+    reader = spark.read.format(fmt).options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
+    df = reader.load(path).where(F.expr(where))
+    return df.select(*columns) if columns else df
+
+
 def read_parquet(spark: SparkSession, path: str | list[str],
                  schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder; predicates and projections applied to
