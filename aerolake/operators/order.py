@@ -18,9 +18,13 @@ _PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """All rows of ``df`` sorted by ``order``, with ``name`` numbering them
     1..n.  Rows equal in every sort key may take each other's positions."""
-    # One range exchange feeds both branches (Spark reuses it): the sorted
-    # rows, and a count per range partition that needs no sort.
+    # One range exchange feeds both branches: the sorted rows, and a count
+    # per range partition that needs no sort.  Spark reuses the exchange for
+    # the second branch; where reuse is switched off, the ranged rows are
+    # checkpointed so both branches see the same partitions.
     ranged = df.repartitionByRange(*order)
+    if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
+        ranged = ranged.checkpoint(eager=True)
     ordered = ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())
     part = F.shiftright(F.col("_rid"), _PART_SHIFT)
     local = F.col("_rid").bitwiseAND(F.lit((1 << _PART_SHIFT) - 1))

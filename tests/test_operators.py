@@ -31,6 +31,17 @@ def test_positions_number_rows_in_order(spark, rows):
     assert ordered == sorted(rows, key=lambda t: (t[0], -(t[1] if t[1] is not None else -10)))
 
 
+def test_positions_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.createDataFrame([(i % 13, i) for i in range(500)], "a int, b int").repartition(5)
+        got = with_positions(df, [F.col("a").asc(), F.col("b").asc()]).collect()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    assert sorted((r["position"], r["a"], r["b"]) for r in got) == \
+        [(i + 1, a, b) for i, (a, b) in enumerate(sorted((i % 13, i) for i in range(500)))]
+
+
 def test_head_and_tail(spark):
     df = spark.createDataFrame([(i, i % 3) for i in range(100)], "id long, g int").repartition(5)
     assert [(r["id"], r["position"]) for r in head(df, ["g", "id"], 3).orderBy("position").collect()] == \
