@@ -31,20 +31,6 @@ def has_files(spark: SparkSession, path: str) -> bool:
     return len(fs.listStatus(hpath)) > 0
 
 
-def list_data_files(spark: SparkSession, path: str) -> list[str]:
-    """Paths of the data files below ``path`` (recursively), skipping hidden
-    and underscore-prefixed bookkeeping files."""
-    fs, hpath = _fs_and_path(spark, path)
-    found = []
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        status = it.next()
-        name = status.getPath().getName()
-        if not name.startswith(("_", ".")):
-            found.append(status.getPath().toString())
-    return sorted(found)
-
-
 def require_paths(spark: SparkSession, paths: list[str]) -> None:
     """Raise FileNotFoundError naming every path in ``paths`` that is absent."""
     missing = [p for p in paths if not path_exists(spark, p)]

@@ -44,18 +44,16 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
 
 
 def read_csv_dialect(spark: SparkSession, path: str | list[str], schema: StructType,
-                     line_sep: str = "\r\n", header: bool = True,
-                     split_bytes: int | None = None) -> DataFrame:
+                     line_sep: str = "\r\n", header: bool = True) -> DataFrame:
     """Read CSV whose records end in ``line_sep`` as splittable byte ranges.
 
     Unlike :func:`read_csv` this does not use ``multiLine``, so one large
-    file is split across tasks (``split_bytes`` sets the split size through
-    ``spark.sql.files.maxPartitionBytes`` for this read).  A line break
-    inside a quoted value that differs from ``line_sep`` (an LF inside a
-    CRLF file) stays inside its value.
+    file is split across tasks, in pieces of the session's
+    ``spark.sql.files.maxPartitionBytes``.  A line break inside a quoted
+    value that differs from ``line_sep`` (an LF inside a CRLF file) stays
+    inside its value.  Every file must carry the same header, which is
+    checked against the schema.
     """
-    if split_bytes is not None:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
     opts = {**CSV_READ_OPTIONS, "multiLine": "false", "lineSep": line_sep,
             "header": "true" if header else "false"}
     return spark.read.options(**opts).schema(schema).csv(path)

@@ -44,12 +44,13 @@ def test_crlf_dialect_rows_do_not_depend_on_split_size(spark, tmp_path_str):
     write(f"{tmp_path_str}/big.csv", "\r\n".join(lines) + "\r\n")
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
-        small = files.read_csv_dialect(spark, tmp_path_str, schemas.LANDED_PASSENGERS,
-                                       split_bytes=16 * 1024)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(16 * 1024))
+        small = files.read_csv_dialect(spark, tmp_path_str, schemas.LANDED_PASSENGERS)
         assert small.rdd.getNumPartitions() > 1
         got_small = sorted(tuple(r) for r in small.collect())
-        whole = files.read_csv_dialect(spark, tmp_path_str, schemas.LANDED_PASSENGERS,
-                                       split_bytes=64 * 1024 * 1024)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(64 * 1024 * 1024))
+        whole = files.read_csv_dialect(spark, tmp_path_str, schemas.LANDED_PASSENGERS)
+        assert whole.rdd.getNumPartitions() == 1
         got_whole = sorted(tuple(r) for r in whole.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
