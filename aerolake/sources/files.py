@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 # Options that make CSV a faithful round trip: RFC 4180 quote escaping,
 # values kept with their spaces, microsecond timestamps, quoted line breaks.
@@ -29,6 +29,19 @@ CSV_READ_OPTIONS = {
 }
 
 
+# Spark reads an unquoted empty field and a quoted empty string ("") alike
+# as the null value.  Quoted empties are read as this marker instead and
+# turned back into empty strings, so NULL and "" both survive a round trip.
+_EMPTY_MARK = "\u0001\u0002"
+
+
+def _restore_empty_strings(df: DataFrame) -> DataFrame:
+    cols = [F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, StringType) else F.col(f.name)
+            for f in df.schema.fields]
+    return df.select(*cols)
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
              **options: str) -> DataFrame:
     """Read CSV files that carry a header row, with a declared schema.
@@ -37,10 +50,11 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
     schema fails the read instead of silently shifting values between
     columns.  Quoted values may span lines (``multiLine``); such files are
     read whole by one task each, so keep single files moderate in size or
-    use :func:`read_csv_dialect` for line-delimited files.
+    use :func:`read_csv_dialect` for line-delimited files.  An unquoted
+    empty field is NULL; a quoted empty field is an empty string.
     """
-    opts = {**CSV_READ_OPTIONS, **options}
-    return spark.read.options(**opts).schema(schema).csv(path)
+    opts = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options}
+    return _restore_empty_strings(spark.read.options(**opts).schema(schema).csv(path))
 
 
 def read_csv_dialect(spark: SparkSession, path: str | list[str], schema: StructType,
@@ -55,8 +69,8 @@ def read_csv_dialect(spark: SparkSession, path: str | list[str], schema: StructT
     checked against the schema.
     """
     opts = {**CSV_READ_OPTIONS, "multiLine": "false", "lineSep": line_sep,
-            "header": "true" if header else "false"}
-    return spark.read.options(**opts).schema(schema).csv(path)
+            "header": "true" if header else "false", "emptyValue": _EMPTY_MARK}
+    return _restore_empty_strings(spark.read.options(**opts).schema(schema).csv(path))
 
 
 def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: StructType,
@@ -85,11 +99,14 @@ def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
     predicate.  For columnar formats the predicate and the column list
     reach the file scan."""
     if fmt == "csv":
-        options = {**CSV_READ_OPTIONS, **options}
+        options = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options}
     reader = spark.read.format(fmt).options(**options)
     if schema is not None:
         reader = reader.schema(schema)
-    df = reader.load(path).where(F.expr(where))
+    df = reader.load(path)
+    if fmt == "csv":
+        df = _restore_empty_strings(df)
+    df = df.where(F.expr(where))
     return df.select(*columns) if columns else df
 
 
@@ -143,11 +160,11 @@ def read_modified_after(spark: SparkSession, path: str, schema: StructType,
     The file listing is filtered before any file is opened.  With a schema
     an empty selection gives an empty frame rather than an error.
     """
-    opts = {**CSV_READ_OPTIONS, **options,
+    opts = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options,
             "modifiedAfter": cutoff.strftime("%Y-%m-%dT%H:%M:%S"),
             "pathGlobFilter": glob, "recursiveFileLookup": "true",
             "timeZone": time_zone}
-    return spark.read.options(**opts).schema(schema).csv(path)
+    return _restore_empty_strings(spark.read.options(**opts).schema(schema).csv(path))
 
 
 def inventory_files(spark: SparkSession, path: str) -> DataFrame:
