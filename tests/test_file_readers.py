@@ -94,3 +94,23 @@ def test_select_from_files(spark, small_dir, tmp_path_str, fmt):
                                   schema=schemas.DEPARTURES if fmt != "parquet" else None)
     expected = departures.where("distance_km > 30").select("departure_id", "distance_km")
     assert sorted(got.collect()) == sorted(expected.collect())
+
+
+def test_dialect_by_name_splits_files_and_maps_columns(spark, tmp_path_str):
+    a = [HDR] + [f"{i},AA{i % 7},\"Name, {i}\nline\",NA,{i}" for i in range(2000)]
+    b = ["fare,name,passenger_id,nationality,flight_number"] + \
+        [f",\" pad \",{10_000 + i},\"\",BB" for i in range(1500)]
+    write(f"{tmp_path_str}/a.csv", "\r\n".join(a) + "\r\n")
+    write(f"{tmp_path_str}/b.csv", "\r\n".join(b) + "\r\n")
+    write(f"{tmp_path_str}/h.csv", HDR + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(8 * 1024))
+        df = files.read_csv_dialect_by_name(spark, tmp_path_str, schemas.LANDED_PASSENGERS,
+                                            null_value="NA")
+        rows = sorted(tuple(r) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert len(rows) == 3500
+    assert (5, "AA5", "Name, 5\nline", None, 5) in rows
+    assert (10_003, "BB", " pad ", "", None) in rows
