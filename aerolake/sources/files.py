@@ -111,9 +111,10 @@ def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
 
 
 # Header tables up to this many files are broadcast to the tasks reading the
-# data; beyond it the header join shuffles.  One row per file, so its size
-# is bounded by the file count, which the listing gives before any read.
-MAX_BROADCAST_HEADER_FILES = 200_000
+# data; beyond it the header join shuffles.  One row per file (its path and
+# column names, a few hundred bytes), so the size is bounded by the file
+# count, which the listing gives before any read: about 10 MB at the limit.
+MAX_BROADCAST_HEADER_FILES = 20_000
 
 
 def read_csv_dialect_by_name(spark: SparkSession, path: str | list[str], schema: StructType,
@@ -143,7 +144,8 @@ def read_csv_dialect_by_name(spark: SparkSession, path: str | list[str], schema:
     # Within a task rows keep file order, so a file's header is the row
     # with the smallest id among the rows of its first split.
     headers = (tagged.where("_first_split").groupBy("_file")
-               .agg(F.min_by("_f", "_rid").alias("_hdr"), F.min("_rid").alias("_hdr_rid")))
+               .agg(F.min_by("_f", "_rid").alias("_hdr"), F.min("_rid").alias("_hdr_rid"))
+               .select("_file", F.filter("_hdr", lambda c: c.isNotNull()).alias("_hdr"), "_hdr_rid"))
     if len(raw.inputFiles()) <= MAX_BROADCAST_HEADER_FILES:
         headers = F.broadcast(headers)
     data = tagged.join(headers, on="_file", how="inner").where(F.col("_rid") != F.col("_hdr_rid"))
