@@ -117,6 +117,13 @@ def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
 MAX_BROADCAST_HEADER_FILES = 20_000
 
 
+def _trim_trailing_nulls(values: Column) -> Column:
+    """``values`` without the NULL padding after its last non-NULL element."""
+    last = F.aggregate(F.sequence(F.lit(1), F.size(values)), F.lit(0),
+                       lambda acc, i: F.when(F.element_at(values, i).isNotNull(), i).otherwise(acc))
+    return F.slice(values, F.lit(1), last)
+
+
 def read_csv_dialect_by_name(spark: SparkSession, path: str | list[str], schema: StructType,
                              line_sep: str = "\r\n", null_value: str = "",
                              max_columns: int = 64) -> DataFrame:
@@ -145,7 +152,7 @@ def read_csv_dialect_by_name(spark: SparkSession, path: str | list[str], schema:
     # with the smallest id among the rows of its first split.
     headers = (tagged.where("_first_split").groupBy("_file")
                .agg(F.min_by("_f", "_rid").alias("_hdr"), F.min("_rid").alias("_hdr_rid"))
-               .select("_file", F.filter("_hdr", lambda c: c.isNotNull()).alias("_hdr"), "_hdr_rid"))
+               .select("_file", _trim_trailing_nulls(F.col("_hdr")).alias("_hdr"), "_hdr_rid"))
     if len(raw.inputFiles()) <= MAX_BROADCAST_HEADER_FILES:
         headers = F.broadcast(headers)
     data = tagged.join(headers, on="_file", how="inner").where(F.col("_rid") != F.col("_hdr_rid"))

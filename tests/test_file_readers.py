@@ -114,3 +114,10 @@ def test_dialect_by_name_splits_files_and_maps_columns(spark, tmp_path_str):
     assert len(rows) == 3500
     assert (5, "AA5", "Name, 5\nline", None, 5) in rows
     assert (10_003, "BB", " pad ", "", None) in rows
+
+
+def test_dialect_by_name_with_an_unnamed_column(spark, tmp_path_str):
+    write(f"{tmp_path_str}/a.csv", "passenger_id,,name\r\n1,x,Ana\r\n")
+    rows = [tuple(r) for r in files.read_csv_dialect_by_name(
+        spark, tmp_path_str, schemas.LANDED_PASSENGERS).collect()]
+    assert rows == [(1, None, "Ana", None, None)]
