@@ -8,6 +8,7 @@ start; finished stages are not rolled back.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,12 +28,14 @@ def airline_chain(spark: SparkSession, data_dir: str, database: str, staging: st
     """Run the three stages against tables in ``database``:
 
     1. append ``occupancy_booked`` rows to ``flights_analysis``;
-    2. overwrite ``flight_feedback_summary`` and stage it as CSV at ``staging``;
+    2. overwrite ``flight_feedback_summary`` and stage it as CSV in a new
+       folder of this run below ``staging``;
     3. append the staged rows, stamped with one ``date_insert``, to
        ``flight_feedback_summary_lab``.
 
     Returns the lab table.
     """
+    staging = f"{staging.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
     stages = [
         ("occupancy_booked",
          lambda: append_occupancy_booked(spark, data_dir, f"{database}.flights_analysis")),

@@ -124,7 +124,7 @@ def run_categorical_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     run's other outputs and the encoding reads it back from there."""
     passengers = _t(spark, data_dir, "passengers")
     path = f"{session.new_work_dir(spark, 'nationality-dictionary')}/dictionary"
-    encode.build_dictionary(passengers, "nationality").write.mode("overwrite").parquet(path)
+    encode.build_dictionary(passengers, "nationality").write.parquet(path)
     encoded, _ = encode.categorical_encode(passengers, "nationality",
                                            dictionary=spark.read.parquet(path))
     return encoded

@@ -125,15 +125,15 @@ def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str)
     loaded = checked.where(F.col("status") == "loaded")
     for kind in CSV_KINDS:
         (landed_csv(loaded.where(F.col("kind") == kind), kind, source_key="source_key")
-         .write.mode("overwrite").parquet(f"{out_dir}/{kind}"))
+         .write.parquet(f"{out_dir}/{kind}"))
     for kind, schema in JSON_KINDS.items():
         (parse_json_array_objects(loaded.where(F.col("kind") == kind), schema, source_key="source_key")
-         .write.mode("overwrite").parquet(f"{out_dir}/{kind}"))
+         .write.parquet(f"{out_dir}/{kind}"))
     accounting = checked.select("object_key", "kind", "status", "records")
-    accounting.write.mode("overwrite").parquet(f"{out_dir}/accounting")
+    accounting.write.parquet(f"{out_dir}/accounting")
     stored = spark.read.parquet(f"{out_dir}/accounting")
     (stored.where(F.col("status") == "rejected").select("object_key", "kind")
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
+     .write.parquet(f"{out_dir}/quarantine"))
     return stored
 
 

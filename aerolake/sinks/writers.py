@@ -25,18 +25,18 @@ CODECS = {"none": "none", "uncompressed": "none", "snappy": "snappy",
           "gzip": "gzip", "zstd": "zstd", "lz4": "lz4"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", **options: str) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", **options: str) -> None:
     """Write a folder of CSV part files, each with a header line."""
     df.write.mode(mode).options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write JSON Lines: one object per row, microsecond timestamps."""
     (df.write.mode(mode).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
      .option("ignoreNullFields", "true").json(path))
 
 
-def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "overwrite") -> None:
+def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "errorifexists") -> None:
     """Write Parquet compressed with ``codec`` (none, snappy, gzip, zstd)."""
     if codec not in CODECS:
         raise ValueError(f"unknown codec {codec!r}; choose from {sorted(CODECS)}")
@@ -44,7 +44,7 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "
 
 
 def write_parquet_max_rows(df: DataFrame, path: str, max_rows: int = 100,
-                           mode: str = "overwrite") -> None:
+                           mode: str = "errorifexists") -> None:
     """Write Parquet with no file holding more than ``max_rows`` rows; a task
     rolls over to a new file when it reaches the limit."""
     if max_rows < 1:
@@ -54,7 +54,7 @@ def write_parquet_max_rows(df: DataFrame, path: str, max_rows: int = 100,
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
                       spread_col: str | None = None, codec: str = "snappy",
-                      mode: str = "overwrite") -> None:
+                      mode: str = "errorifexists") -> None:
     """Write Parquet into ``col=value`` folders.
 
     Rows are range-partitioned on the partition columns (plus
@@ -68,7 +68,7 @@ def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
      .partitionBy(*partition_cols).parquet(path))
 
 
-def write_sorted(df: DataFrame, path: str, sort_col: str, mode: str = "overwrite") -> None:
+def write_sorted(df: DataFrame, path: str, sort_col: str, mode: str = "errorifexists") -> None:
     """Write Parquet sorted by ``sort_col``: each file holds one range of the
     column, in ascending order, and ranges of different files do not
     overlap, so min/max statistics let readers skip files."""
@@ -76,7 +76,7 @@ def write_sorted(df: DataFrame, path: str, sort_col: str, mode: str = "overwrite
      .write.mode(mode).parquet(path))
 
 
-def write_compact(df: DataFrame, path: str, mode: str = "overwrite", codec: str = "snappy") -> None:
+def write_compact(df: DataFrame, path: str, mode: str = "errorifexists", codec: str = "snappy") -> None:
     """Write Parquet in few, evenly sized files: the ``rebalance`` hint lets
     adaptive execution size the output partitions to the advisory partition
     size, merging small ones and splitting large ones."""
@@ -112,7 +112,7 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
 
 
 def copy_dataset(spark, source: str, target: str, partition_cols: list[str],
-                 mode: str = "overwrite") -> None:
+                 mode: str = "errorifexists") -> None:
     """Copy a partitioned Parquet dataset to ``target`` in parallel, keeping
     its ``col=value`` folder layout (rows and folders, not file names)."""
     data = spark.read.option("basePath", source).parquet(source)

@@ -35,16 +35,18 @@ def test_parquet_codec_in_every_file(spark, small_dir, tmp_path_str, codec, expe
 
 
 def test_max_rows_per_file(spark, small_dir, tmp_path_str):
-    writers.write_parquet_max_rows(read_table(spark, small_dir, "departures"), tmp_path_str, 100)
-    counts = [pq.ParquetFile(f).metadata.num_rows for f in data_files(tmp_path_str)]
+    out = os.path.join(tmp_path_str, "out")
+    writers.write_parquet_max_rows(read_table(spark, small_dir, "departures"), out, 100)
+    counts = [pq.ParquetFile(f).metadata.num_rows for f in data_files(out)]
     assert max(counts) <= 100 and sum(counts) == read_table(spark, small_dir, "departures").count()
 
 
 def test_partition_folders_hold_only_their_rows(spark, small_dir, tmp_path_str):
-    publish.partitioned_departures(read_table(spark, small_dir, "departures"), tmp_path_str)
-    folders = glob.glob(os.path.join(tmp_path_str, "weekday=*", "hour=*"))
+    out = os.path.join(tmp_path_str, "out")
+    publish.partitioned_departures(read_table(spark, small_dir, "departures"), out)
+    folders = glob.glob(os.path.join(out, "weekday=*", "hour=*"))
     assert folders
-    back = read_partitioned(spark, tmp_path_str)
+    back = read_partitioned(spark, out)
     derived = back.select(((F.weekday("scheduled_departure") + 1) == F.col("weekday")).alias("w"),
                           (F.hour("scheduled_departure") == F.col("hour")).alias("h"))
     assert derived.where(~F.col("w") | ~F.col("h")).count() == 0
@@ -59,11 +61,12 @@ def test_sorted_files_cover_disjoint_ascending_ranges(spark, small_dir, tmp_path
     # Keep the small test table in several range partitions (files).
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        writers.write_sorted(read_table(spark, small_dir, "passengers"), tmp_path_str, "booked_at")
+        writers.write_sorted(read_table(spark, small_dir, "passengers"),
+                             os.path.join(tmp_path_str, "out"), "booked_at")
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     ranges = []
-    for f in data_files(tmp_path_str):
+    for f in data_files(os.path.join(tmp_path_str, "out")):
         values = pq.read_table(f).column("booked_at").to_pylist()
         assert values == sorted(values)
         ranges.append((values[0], values[-1]))
@@ -74,16 +77,18 @@ def test_sorted_files_cover_disjoint_ascending_ranges(spark, small_dir, tmp_path
 
 def test_csv_round_trip_keeps_text_exactly(spark, odd_dir, tmp_path_str):
     feedback = read_table(spark, odd_dir, "feedback")
-    writers.write_csv(feedback, tmp_path_str)
-    back = read_csv(spark, tmp_path_str, FEEDBACK)
+    out = os.path.join(tmp_path_str, "out")
+    writers.write_csv(feedback, out)
+    back = read_csv(spark, out, FEEDBACK)
     assert back.exceptAll(feedback).count() == 0 and feedback.exceptAll(back).count() == 0
 
 
 def test_compact_union_writes_few_files(spark, small_dir, tmp_path_str):
     departures = read_table(spark, small_dir, "departures")
     parts = departures.repartition(50)
-    writers.write_compact(parts.unionByName(parts), tmp_path_str)
-    assert len(data_files(tmp_path_str)) <= 4
+    out = os.path.join(tmp_path_str, "out")
+    writers.write_compact(parts.unionByName(parts), out)
+    assert len(data_files(out)) <= 4
 
 
 def test_unload_refuses_non_empty_target(spark, small_dir, tmp_path_str):

@@ -21,8 +21,9 @@ def test_file_select_pushes_the_filter(spark, small_dir):
 
 
 def test_weekday_read_prunes_folders_and_columns(spark, small_dir, tmp_path_str):
-    publish.partitioned_departures(read_table(spark, small_dir, "departures"), tmp_path_str)
-    df = etl.weekday_partitions(spark, tmp_path_str, 4, ["price", "distance_km"])
+    out = os.path.join(tmp_path_str, "out")
+    publish.partitioned_departures(read_table(spark, small_dir, "departures"), out)
+    df = etl.weekday_partitions(spark, out, 4, ["price", "distance_km"])
     text = plan(df)
     assert "PartitionFilters: [isnotnull(weekday" in text and "(weekday" in text and "= 4)" in text
     assert "ReadSchema: struct<price:double,distance_km:double>" in text
