@@ -19,6 +19,7 @@ D = dt.date(2025, 1, 1)
 
 @pytest.fixture
 def sample(spark):
+    # Made-up flights, passengers and ratings for the test.
     flights = spark.createDataFrame([
         ("AA101", "JFK", "LAX", D, 200), ("AA102", "LAX", "ORD", D, 180),
         ("AA103", "ORD", "MIA", D, 150), ("AA104", "MIA", "JFK", D, 120)], schemas.FLIGHTS)

@@ -13,6 +13,7 @@ from aerolake.sinks.writers import write_csv
 from aerolake.sources import files
 from aerolake.sources.tables import read_table
 
+# Files below hold made-up passengers for the tests.
 HDR = "passenger_id,flight_number,name,nationality,fare"
 
 

@@ -15,6 +15,7 @@ from aerolake import schemas
 from aerolake.plans import landing
 from aerolake.sources.landed import parse_csv_objects, parse_json_array_objects
 
+# Objects below hold made-up passengers, feedback and products for the tests.
 T0 = dt.datetime(2025, 3, 1, 12, 0, 0)
 
 

@@ -9,6 +9,7 @@ import os
 from aerolake import schemas
 from aerolake.streaming import landing_stream
 
+# Files below hold made-up passengers and feedback for the tests.
 HDR_P = "passenger_id,flight_number,name,nationality,fare"
 HDR_F = "feedback_id,flight_number,customer_id,rating"
 
