@@ -29,6 +29,7 @@ JOBS = {
     "stamped_summary_load": delay_rating.run_stamped_summary_load,
     "delay_rating_correlation": delay_rating.run_correlation,
     "rating_by_delay_band": delay_rating.run_rating_by_delay_band,
+    "route_delays": delay_rating.run_route_delay_report,
     "airline_chain": chain.run_airline_chain,
     "landed_flights": landing.run_csv_scan,
     "landed_feedback": landing.run_csv_multi_scan,

@@ -78,6 +78,19 @@ def rating_by_delay_band(delays: DataFrame, feedback: DataFrame) -> DataFrame:
                                       F.avg("rating").alias("average_rating"))
 
 
+def route_delays(delays: DataFrame, late_after: int = 15) -> DataFrame:
+    """Per (origin, destination) of the operated flights: rows, flights
+    delayed more than ``late_after`` minutes, mean and largest delay (NULL
+    delays skipped)."""
+    delay = F.col("delay_minutes")
+    return delays.groupBy("origin", "destination").agg(
+        F.count(F.lit(1)).alias("operated_flights"),
+        F.count(F.when(delay > late_after, 1)).alias("delayed_flights"),
+        F.avg(delay).alias("average_delay"),
+        F.max(delay).alias("max_delay"),
+    )
+
+
 def export_summary(spark: SparkSession, data_dir: str, database: str, staging: str,
                    table: str = "flight_feedback_summary") -> DataFrame:
     """Check both inputs exist (raising if not), overwrite ``table`` with the
@@ -138,6 +151,10 @@ def run_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
                                     read_table(spark, data_dir, "feedback"))
 
 
+def run_route_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return route_delays(read_table(spark, data_dir, "flight_delays"))
+
+
 def run_rating_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return rating_by_delay_band(read_table(spark, data_dir, "flight_delays"),
                                 read_table(spark, data_dir, "feedback"))
@@ -177,3 +194,10 @@ FROM feedback f JOIN d ON f.flight_number = d.flight_number
 WHERE f.rating BETWEEN 1 AND 5
 GROUP BY 1
 """
+
+ROUTE_DELAY_REPORT_SQL = """
+SELECT origin, destination, count(*) AS operated_flights,
+       count(*) FILTER (WHERE delay_minutes > 15) AS delayed_flights,
+       avg(delay_minutes) AS average_delay, max(delay_minutes) AS max_delay
+FROM flight_delays GROUP BY origin, destination
+"""
