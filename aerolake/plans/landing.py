@@ -97,7 +97,7 @@ def with_ingest_status(landing: DataFrame) -> DataFrame:
     recs = records(content)
     is_csv = kind.isin(*CSV_KINDS) & key.endswith(".csv")
     is_json = kind.isin(*JSON_KINDS) & key.endswith(".json")
-    header_ok = F.array_sort(header_names(F.element_at(recs, 1))) == _expected_header(kind)
+    header_ok = F.array_sort(header_names(F.try_element_at(recs, F.lit(1)))) == _expected_header(kind)
     json_items = F.json_array_length(content)
     status = (F.when(kind == "marker", "skipped")
               .when(F.octet_length(content) == 0, "empty")

@@ -146,6 +146,7 @@ def test_ingest_accounting(spark, tmp_path_str):
         ("landing/passengers/dt=1/ok.csv", f"{hdr}\r\n1,A,\"x\ny\",C,2\r\n3,A,B,C,4\r\n"),
         ("landing/passengers/dt=1/hdr.csv", f"{hdr}\n"),
         ("landing/passengers/dt=1/empty.csv", ""),
+        ("landing/passengers/dt=1/blank.csv", "\r\n\n"),
         ("landing/passengers/dt=1/bad.csv", "passenger_id,flight,name\n1,A,B\n"),
         ("landing/passengers/dt=1/_abc.done", ""),
         ("landing/passengers/dt=1/.abc.csv.tmp", "partial"),
@@ -156,12 +157,13 @@ def test_ingest_accounting(spark, tmp_path_str):
     assert acc == {
         "ok.csv": ("passengers", "loaded", 2), "hdr.csv": ("passengers", "header_only", 0),
         "empty.csv": ("passengers", "empty", 0), "bad.csv": ("passengers", "rejected", 0),
+        "blank.csv": ("passengers", "rejected", 0),
         "_abc.done": ("marker", "skipped", 0), ".abc.csv.tmp": ("marker", "skipped", 0),
         "i.json": ("products", "loaded", 1)}
     assert spark.read.parquet(f"{tmp_path_str}/passengers").count() == 2
     assert spark.read.parquet(f"{tmp_path_str}/products").count() == 1
-    assert [r["object_key"] for r in spark.read.parquet(f"{tmp_path_str}/quarantine").collect()] == \
-        ["landing/passengers/dt=1/bad.csv"]
+    assert sorted(r["object_key"] for r in spark.read.parquet(f"{tmp_path_str}/quarantine").collect()) == \
+        ["landing/passengers/dt=1/bad.csv", "landing/passengers/dt=1/blank.csv"]
 
 
 def test_missing_inputs_counts_empty_as_missing(spark):
