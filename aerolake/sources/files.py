@@ -119,8 +119,8 @@ MAX_BROADCAST_HEADER_FILES = 20_000
 
 def _trim_trailing_nulls(values: Column) -> Column:
     """``values`` without the NULL padding after its last non-NULL element."""
-    last = F.aggregate(F.sequence(F.lit(1), F.size(values)), F.lit(0),
-                       lambda acc, i: F.when(F.element_at(values, i).isNotNull(), i).otherwise(acc))
+    last = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1))), F.lit(0),
+                       lambda acc, i: F.when(F.try_element_at(values, i).isNotNull(), i).otherwise(acc))
     return F.slice(values, F.lit(1), last)
 
 
