@@ -11,7 +11,6 @@ nothing, and text keys compare exactly (case and spaces matter).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from aerolake.operators.aggregate import group_count, group_mean
 

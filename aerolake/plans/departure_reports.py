@@ -4,7 +4,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake.functions.scalar import fill_missing, ratio_percent, weekday_hour
 from aerolake.operators.aggregate import route_report, weekday_hour_report

@@ -5,7 +5,6 @@ copies, select straight from stored files."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aerolake import session
 from aerolake.functions.scalar import weekday_hour
