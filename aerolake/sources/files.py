@@ -11,7 +11,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 # Options that make CSV a faithful round trip: RFC 4180 quote escaping,
 # values kept with their spaces, microsecond timestamps, quoted line breaks.
@@ -112,59 +112,47 @@ def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
 
 # Header tables up to this many files are broadcast to the tasks reading the
 # data; beyond it the header join shuffles.  One row per file (its path and
-# column names, a few hundred bytes), so the size is bounded by the file
+# header line, a few hundred bytes), so the size is bounded by the file
 # count, which the listing gives before any read: about 10 MB at the limit.
 MAX_BROADCAST_HEADER_FILES = 20_000
 
 
-def _trim_trailing_nulls(values: Column) -> Column:
-    """``values`` without the NULL padding after its last non-NULL element."""
-    last = F.aggregate(F.sequence(F.lit(1), F.greatest(F.size(values), F.lit(1))), F.lit(0),
-                       lambda acc, i: F.when(F.try_element_at(values, i).isNotNull(), i).otherwise(acc))
-    return F.slice(values, F.lit(1), last)
-
-
 def read_csv_dialect_by_name(spark: SparkSession, path: str | list[str], schema: StructType,
-                             line_sep: str = "\r\n", null_value: str = "",
-                             max_columns: int = 64) -> DataFrame:
+                             line_sep: str = "\r\n") -> DataFrame:
     """Read line-delimited CSV as splittable byte ranges, finding each
     column by its name in the header of its own file.
 
-    Files may list the columns in different orders.  The files are read
-    twice, both times split across tasks: the first read keeps only each
-    file's first record (its header), one small row per file; the second
-    parses every record and looks its values up through the header of its
-    file.  ``null_value`` (and an unquoted empty field) reads as NULL, a
-    quoted empty field as an empty string; other values keep their spaces.
-    A line break inside a quoted value must differ from ``line_sep``.
-    Columns beyond ``max_columns`` in a file are not looked at.
+    Files may list the columns in different orders and hold any number of
+    columns.  Records are read as text lines split on ``line_sep`` (a line
+    break inside a quoted value must differ from it), in byte ranges of
+    ``spark.sql.files.maxPartitionBytes``; fields are split and unquoted
+    with the rules of :mod:`aerolake.sources.landed` (an unquoted empty
+    field or ``NA`` is NULL, other values keep their spaces).  The files are
+    read twice, both times split across tasks: the first read keeps only
+    each file's first record (its header), one small row per file; the
+    second looks every record's values up through the header of its file.
     """
-    raw_schema = StructType([StructField(f"_c{i}", StringType()) for i in range(max_columns)])
-    opts = {**CSV_READ_OPTIONS, "multiLine": "false", "lineSep": line_sep, "header": "false",
-            "enforceSchema": "true", "nullValue": null_value, "emptyValue": _EMPTY_MARK}
-    raw = spark.read.options(**opts).schema(raw_schema).csv(path)
-    tagged = raw.select(
-        F.array(*[F.col(f"_c{i}") for i in range(max_columns)]).alias("_f"),
+    from aerolake.sources.landed import field_values, header_names, typed
+
+    lines = spark.read.text(path, lineSep=line_sep)
+    tagged = lines.where(F.col("value") != "").select(
+        F.col("value").alias("_line"),
         F.col("_metadata.file_path").alias("_file"),
         (F.col("_metadata.file_block_start") == 0).alias("_first_split"),
         F.monotonically_increasing_id().alias("_rid"))
-    # Within a task rows keep file order, so a file's header is the row
-    # with the smallest id among the rows of its first split.
+    # Within a task lines keep file order, so a file's header is the line
+    # with the smallest id among the lines of its first split.
     headers = (tagged.where("_first_split").groupBy("_file")
-               .agg(F.min_by("_f", "_rid").alias("_hdr"), F.min("_rid").alias("_hdr_rid"))
-               .select("_file", _trim_trailing_nulls(F.col("_hdr")).alias("_hdr"), "_hdr_rid"))
-    if len(raw.inputFiles()) <= MAX_BROADCAST_HEADER_FILES:
+               .agg(F.min_by("_line", "_rid").alias("_hdr_line"), F.min("_rid").alias("_hdr_rid")))
+    if len(lines.inputFiles()) <= MAX_BROADCAST_HEADER_FILES:
         headers = F.broadcast(headers)
-    data = tagged.join(headers, on="_file", how="inner").where(F.col("_rid") != F.col("_hdr_rid"))
+    data = (tagged.join(headers, on="_file", how="inner").where(F.col("_rid") != F.col("_hdr_rid"))
+            .select(header_names(F.col("_hdr_line")).alias("_hdr"),
+                    field_values(F.col("_line")).alias("_f")))
     cols = []
     for field in schema.fields:
         pos = F.array_position("_hdr", F.lit(field.name)).cast("int")
-        value = F.when(pos > 0, F.try_element_at("_f", pos))
-        if isinstance(field.dataType, StringType):
-            value = F.when(value == _EMPTY_MARK, F.lit("")).otherwise(value)
-        else:
-            value = value.try_cast(field.dataType)
-        cols.append(value.alias(field.name))
+        cols.append(typed(F.when(pos > 0, F.try_element_at("_f", pos)), field.dataType).alias(field.name))
     return data.select(*cols)
 
 

@@ -107,8 +107,7 @@ def test_dialect_by_name_splits_files_and_maps_columns(spark, tmp_path_str):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(8 * 1024))
-        df = files.read_csv_dialect_by_name(spark, tmp_path_str, schemas.LANDED_PASSENGERS,
-                                            null_value="NA")
+        df = files.read_csv_dialect_by_name(spark, tmp_path_str, schemas.LANDED_PASSENGERS)
         rows = sorted(tuple(r) for r in df.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
@@ -122,3 +121,12 @@ def test_dialect_by_name_with_an_unnamed_column(spark, tmp_path_str):
     rows = [tuple(r) for r in files.read_csv_dialect_by_name(
         spark, tmp_path_str, schemas.LANDED_PASSENGERS).collect()]
     assert rows == [(1, None, "Ana", None, None)]
+
+
+def test_dialect_by_name_reads_wide_files(spark, tmp_path_str):
+    extra = [f"x{i}" for i in range(100)]
+    header = ",".join(extra + ["fare", "passenger_id"])
+    write(f"{tmp_path_str}/w.csv", header + "\r\n" + ",".join(["v"] * 100 + ["7", "42"]) + "\r\n")
+    rows = [tuple(r) for r in files.read_csv_dialect_by_name(
+        spark, tmp_path_str, schemas.LANDED_PASSENGERS).collect()]
+    assert rows == [(42, None, None, None, 7)]
