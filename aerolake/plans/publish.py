@@ -23,8 +23,7 @@ class PublishMismatch(RuntimeError):
 def partitioned_departures(departures: DataFrame, path: str, codec: str = "snappy") -> None:
     """Write departures as Parquet partitioned by ISO weekday, then hour."""
     with_parts = weekday_hour(departures, "scheduled_departure")
-    writers.write_partitioned(with_parts, path, ["weekday", "hour"], spread_col="departure_id",
-                              codec=codec)
+    writers.write_partitioned(with_parts, path, ["weekday", "hour"], codec=codec)
 
 
 def publish_and_verify(spark: SparkSession, computed: DataFrame, out_dir: str) -> DataFrame:

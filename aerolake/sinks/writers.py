@@ -53,18 +53,16 @@ def write_parquet_max_rows(df: DataFrame, path: str, max_rows: int = 100,
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str],
-                      spread_col: str | None = None, codec: str = "snappy",
-                      mode: str = "errorifexists") -> None:
+                      codec: str = "snappy", mode: str = "errorifexists") -> None:
     """Write Parquet into ``col=value`` folders.
 
-    Rows are range-partitioned on the partition columns (plus
-    ``spread_col``, a high-cardinality column), so each task writes a
-    contiguous run of folders -- few files per folder -- while a folder
-    holding a large share of the rows is still split over several tasks
-    instead of one.
+    The ``rebalance`` hint on the partition columns sends each folder's rows
+    to one task, so a folder gets few files, while adaptive execution splits
+    a folder holding a large share of the rows over several tasks and merges
+    small ones; unlike range partitioning this needs no sampling pass over
+    the input.
     """
-    keys = [F.col(c) for c in partition_cols] + ([F.col(spread_col)] if spread_col else [])
-    (df.repartitionByRange(*keys).write.mode(mode).option("compression", CODECS[codec])
+    (df.hint("rebalance", *partition_cols).write.mode(mode).option("compression", CODECS[codec])
      .partitionBy(*partition_cols).parquet(path))
 
 
