@@ -122,12 +122,17 @@ def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str)
     ``out_dir/<kind>`` and quarantine the keys of rejected objects under
     ``out_dir/quarantine``.  Returns the per-object accounting."""
     checked = with_ingest_status(landing)
-    loaded = checked.where(F.col("status") == "loaded")
+
+    def loaded(kind: str) -> DataFrame:
+        # The kind test (a cheap key match) comes first, so the status and
+        # its record split are evaluated only for objects of this kind.
+        return checked.where(F.col("kind") == kind).where(F.col("status") == "loaded")
+
     for kind in CSV_KINDS:
-        (landed_csv(loaded.where(F.col("kind") == kind), kind, source_key="source_key")
+        (landed_csv(loaded(kind), kind, source_key="source_key")
          .write.parquet(f"{out_dir}/{kind}"))
     for kind, schema in JSON_KINDS.items():
-        (parse_json_array_objects(loaded.where(F.col("kind") == kind), schema, source_key="source_key")
+        (parse_json_array_objects(loaded(kind), schema, source_key="source_key")
          .write.parquet(f"{out_dir}/{kind}"))
     accounting = checked.select("object_key", "kind", "status", "records")
     accounting.write.parquet(f"{out_dir}/accounting")
