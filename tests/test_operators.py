@@ -116,3 +116,20 @@ def test_scalar_functions(spark):
     ts = spark.createDataFrame([(dt.datetime(2025, 1, 2, 23, 59),), (dt.datetime(2025, 1, 5, 0, 1),)],
                                "ts timestamp_ntz")
     assert [(r["weekday"], r["hour"]) for r in weekday_hour(ts, "ts").collect()] == [(4, 23), (7, 0)]
+
+
+def test_positions_spread_a_hot_sort_value(spark):
+    # A third of the rows share one sort value; they must not all land in one range partition.
+    rows = [(0 if i % 3 == 0 else i, i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k int, v int")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = with_positions(df, [F.col("k").asc()])
+        per_part = numbered.groupBy(F.spark_partition_id().alias("p")).count().collect()
+        got = numbered.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert max(r["count"] for r in per_part) < 1000
+    assert sorted(r["position"] for r in got) == list(range(1, 3001))
+    by_pos = sorted(got, key=lambda r: r["position"])
+    assert [r["k"] for r in by_pos] == sorted(k for k, _ in rows)
