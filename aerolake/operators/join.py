@@ -4,33 +4,62 @@ The aggregate side is computed first (one row per key, partially
 aggregated before its shuffle), then joined.  Spark's adaptive execution
 broadcasts it only when its measured size is under the broadcast
 threshold; otherwise both sides are shuffled on the key and skewed
-partitions are split.  Keys match with ``=``, so a NULL key matches
+partitions are split (or, with skew splitting off, the join is salted).
+Keys match with ``=``, so a NULL key matches
 nothing, and text keys compare exactly (case and spaces matter).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from aerolake.operators.aggregate import group_count, group_mean
 
 
-def attach(left: DataFrame, per_key: DataFrame, key: str, how: str = "left") -> DataFrame:
+# Salts used when adaptive skew-join splitting is switched off.
+FALLBACK_SALTS = 16
+
+
+def _salts(spark, salt_buckets: int | None) -> int:
+    if salt_buckets is not None:
+        return max(1, salt_buckets)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
+    skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
+    return 1 if adaptive and skew else FALLBACK_SALTS
+
+
+def attach(left: DataFrame, per_key: DataFrame, key: str, how: str = "left",
+           salt_buckets: int | None = None) -> DataFrame:
     """Join ``per_key`` (unique in ``key``) onto ``left``; ``left``'s columns
-    come first and keep their order."""
-    joined = left.join(per_key, on=key, how=how)
+    come first and keep their order.
+
+    A key holding a large share of ``left`` is split by adaptive execution
+    when the join shuffles.  Where that is switched off (or when
+    ``salt_buckets`` > 1 is asked for), the join is salted instead: each
+    ``left`` row gets a salt from a hash of its content (deterministic, so a
+    recomputed row keeps its salt) and ``per_key`` is repeated once per
+    salt, so a hot key is spread over ``salt_buckets`` tasks.
+    """
     extra = [c for c in per_key.columns if c != key]
-    return joined.select(*left.columns, *extra)
+    salts = _salts(left.sparkSession, salt_buckets)
+    if salts == 1:
+        return left.join(per_key, on=key, how=how).select(*left.columns, *extra)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    salted_left = left.withColumn("_salt", salt)
+    salted_right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return salted_left.join(salted_right, on=[key, "_salt"], how=how).select(*left.columns, *extra)
 
 
-def attach_group_mean(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
+def attach_group_mean(df: DataFrame, key: str, value: str, name: str,
+                      salt_buckets: int | None = None) -> DataFrame:
     """Each row of ``df`` with the mean of non-NULL ``value`` over all rows of
     ``df`` sharing its ``key`` (NULL for a NULL key).
 
     Aggregating and joining back, rather than a window over ``key``, keeps a
     key with a large share of rows from landing whole in one sort task.
     """
-    return attach(df, group_mean(df, key, value, name), key)
+    return attach(df, group_mean(df, key, value, name), key, salt_buckets=salt_buckets)
 
 
 def attach_mean(left: DataFrame, right: DataFrame, key: str, value: str, name: str,

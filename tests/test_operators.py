@@ -133,3 +133,20 @@ def test_positions_spread_a_hot_sort_value(spark):
     assert sorted(r["position"] for r in got) == list(range(1, 3001))
     by_pos = sorted(got, key=lambda r: r["position"])
     assert [r["k"] for r in by_pos] == sorted(k for k, _ in rows)
+
+
+def test_salted_attach_equals_plain_attach(spark):
+    from aerolake.operators.join import attach_group_mean
+
+    rows = [("HOT" if i % 3 else f"K{i % 11}", i % 17) for i in range(600)] + [(None, 5)]
+    df = spark.createDataFrame(rows, "flight_number string, delay_minutes int")
+    plain = attach_group_mean(df, "flight_number", "delay_minutes", "avg", salt_buckets=1)
+    salted = attach_group_mean(df, "flight_number", "delay_minutes", "avg", salt_buckets=8)
+    assert "_salt" in salted._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(salted.collect(), key=repr) == sorted(plain.collect(), key=repr)
+    spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    try:
+        automatic = attach_group_mean(df, "flight_number", "delay_minutes", "avg")
+        assert "_salt" in automatic._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
