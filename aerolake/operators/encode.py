@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.operators.join import attach
 from aerolake.operators.order import with_positions
 
 
@@ -30,5 +31,4 @@ def categorical_encode(df: DataFrame, column: str, code_column: str | None = Non
     code_column = code_column or f"{column}_code"
     dictionary = dictionary if dictionary is not None else build_dictionary(df, column)
     lookup = dictionary.select(F.col("value").alias(column), F.col("code").alias(code_column))
-    encoded = df.join(lookup, on=column, how="left").select(*df.columns, code_column)
-    return encoded, dictionary
+    return attach(df, lookup, column, "left"), dictionary

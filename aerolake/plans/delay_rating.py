@@ -72,7 +72,7 @@ def rating_by_delay_band(delays: DataFrame, feedback: DataFrame) -> DataFrame:
     mean_delay = group_mean(delays, KEY, "delay_minutes", "average_delay").where(
         F.col("average_delay").isNotNull())
     rated = feedback.where(F.col("rating").between(1, 5)).select(KEY, "rating")
-    banded = rated.join(mean_delay, on=KEY, how="inner").withColumn(
+    banded = attach(rated, mean_delay, KEY, "inner").withColumn(
         "band", delay_band(F.col("average_delay")))
     return banded.groupBy("band").agg(F.count(F.lit(1)).alias("feedback_rows"),
                                       F.avg("rating").alias("average_rating"))
