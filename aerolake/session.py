@@ -46,15 +46,20 @@ def shared_root(spark: SparkSession) -> str:
     session (one machine, so any local folder is shared by all its
     executors) without the setting gets a fresh temporary folder.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:  # sessions without JVM access (Spark Connect)
+        context = None
+    root = context.getCheckpointDir() if context is not None else None
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if not root and spark.sparkContext.master.startswith("local"):
+        if not root and context is not None and context.master.startswith("local"):
             root = tempfile.mkdtemp(prefix="aerolake-")
         if not root:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
+        if context is not None:
+            context.setCheckpointDir(root)
+            root = context.getCheckpointDir() or root
     return _parent_of_checkpoint(root)
 
 
