@@ -60,13 +60,9 @@ def shared_root(spark: SparkSession) -> str:
         if context is not None:
             context.setCheckpointDir(root)
             root = context.getCheckpointDir() or root
-    return _parent_of_checkpoint(root)
-
-
-def _parent_of_checkpoint(path: str) -> str:
-    # SparkContext.setCheckpointDir adds a per-application subfolder; job
-    # data goes next to the checkpoints of this application.
-    return path.rstrip("/")
+    # setCheckpointDir adds a subfolder per application, so each
+    # application's job data sits next to its own checkpoints.
+    return root.rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
