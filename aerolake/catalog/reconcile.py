@@ -7,12 +7,32 @@ The input is a table of column snapshots, one row per side ('source' or
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolake.operators.reconcile import catalog_reconcile
+from aerolake.schemas import COLUMN_SNAPSHOTS
 from aerolake.sources.tables import read_table
 
 
+def catalog_snapshot(spark: SparkSession, databases: list[str], side: str = "catalog",
+                     captured_at: dt.datetime | None = None) -> DataFrame:
+    """Column snapshot rows of the session catalog for ``databases``, in the
+    shape :func:`catalog_reconcile` compares.  Reads catalog metadata only
+    (one row per column), never table data."""
+    stamp = captured_at or dt.datetime.now()
+    rows = []
+    for database in databases:
+        for table in spark.catalog.listTables(database):
+            if table.isTemporary:
+                continue
+            columns = spark.catalog.listColumns(f"{database}.{table.name}")
+            for ordinal, column in enumerate(columns, start=1):
+                rows.append((database, table.name, column.name, column.dataType, ordinal, side, stamp))
+    return spark.createDataFrame(rows, COLUMN_SNAPSHOTS)
+
+
 def run_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog_reconcile(read_table(spark, data_dir, "column_snapshots"))
 

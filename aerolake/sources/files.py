@@ -200,14 +200,18 @@ def read_partitioned(spark: SparkSession, path: str, where: Column | None = None
 
 def read_modified_after(spark: SparkSession, path: str, schema: StructType,
                         cutoff: dt.datetime, glob: str = "*.csv",
-                        time_zone: str = "UTC", **options: str) -> DataFrame:
-    """CSV files under ``path`` modified strictly after ``cutoff``.
+                        time_zone: str = "UTC", before: dt.datetime | None = None,
+                        **options: str) -> DataFrame:
+    """CSV files under ``path`` modified strictly after ``cutoff`` (and, with
+    ``before``, strictly before it), file times read in ``time_zone``.
 
     The file listing is filtered before any file is opened.  With a schema
     an empty selection gives an empty frame rather than an error.
     """
-    opts = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options,
-            "modifiedAfter": cutoff.strftime("%Y-%m-%dT%H:%M:%S"),
+    window = {"modifiedAfter": cutoff.strftime("%Y-%m-%dT%H:%M:%S")}
+    if before is not None:
+        window["modifiedBefore"] = before.strftime("%Y-%m-%dT%H:%M:%S")
+    opts = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options, **window,
             "pathGlobFilter": glob, "recursiveFileLookup": "true",
             "timeZone": time_zone}
     return _restore_empty_strings(spark.read.options(**opts).schema(schema).csv(path))

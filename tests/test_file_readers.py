@@ -130,3 +130,12 @@ def test_dialect_by_name_reads_wide_files(spark, tmp_path_str):
     rows = [tuple(r) for r in files.read_csv_dialect_by_name(
         spark, tmp_path_str, schemas.LANDED_PASSENGERS).collect()]
     assert rows == [(42, None, None, None, 7)]
+
+
+def test_modified_window(spark, tmp_path_str):
+    start = dt.datetime(2025, 7, 1)
+    for day in range(4):
+        write(f"{tmp_path_str}/p/d{day}.csv", f"{HDR}\n{day},A,B,C,1\n", start + dt.timedelta(days=day))
+    got = files.read_modified_after(spark, f"{tmp_path_str}/p", schemas.LANDED_PASSENGERS, start,
+                                    before=start + dt.timedelta(days=3))
+    assert sorted(r["passenger_id"] for r in got.collect()) == [1, 2]

@@ -150,3 +150,18 @@ def test_salted_attach_equals_plain_attach(spark):
         assert "_salt" in automatic._jdf.queryExecution().optimizedPlan().toString()
     finally:
         spark.conf.set("spark.sql.adaptive.skewJoin.enabled", "true")
+
+
+def test_reconcile_against_the_live_catalog(spark):
+    from aerolake import session
+    from aerolake.catalog.reconcile import catalog_snapshot
+
+    db = session.fresh_database(spark, "snap")
+    spark.sql(f"CREATE TABLE {db}.crew (id INT, name STRING) USING parquet")
+    catalog = catalog_snapshot(spark, [db])
+    source = spark.createDataFrame(
+        [(db, "crew", "id", "BIGINT", 1, "source", dt.datetime(2025, 1, 1)),
+         (db, "crew", "name", "string", 2, "source", dt.datetime(2025, 1, 1)),
+         (db, "crew", "base", "string", 3, "source", dt.datetime(2025, 1, 1))], catalog.schema)
+    got = {r["column_name"]: r["status"] for r in catalog_reconcile(source.unionByName(catalog)).collect()}
+    assert got == {"id": "updated", "name": "unchanged", "base": "added"}
