@@ -64,6 +64,31 @@ def stream_csv_to_parquet(spark: SparkSession, source: str, key_prefix: str, sch
     return spark.read.schema(rows.schema).parquet(out_path)
 
 
+def stream_uniform_csv_to_parquet(spark: SparkSession, source: str, schema: StructType,
+                                  out_path: str, checkpoint: str,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append newly landed CSV files that all share one header layout to
+    the Parquet dataset at ``out_path``, with the file path in
+    ``source_key``.
+
+    Spark's streaming CSV reader splits large files across tasks, unlike
+    the whole-file parse of :func:`stream_csv_to_parquet`; a file whose
+    header differs from ``schema`` stops the stream with an error instead
+    of shifting values between columns.
+    """
+    from aerolake.sources.files import CSV_READ_OPTIONS
+
+    reader = (spark.readStream.schema(schema)
+              .options(**{**CSV_READ_OPTIONS, "multiLine": "false", "nullValue": "NA"}))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    rows = reader.csv(source).withColumn("source_key", F.col("_metadata.file_path"))
+    query = (rows.writeStream.format("parquet").option("path", out_path)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(query)
+    return spark.read.schema(rows.schema).parquet(out_path)
+
+
 def _committed(spark: SparkSession, log_table: str, batch_id: int) -> bool:
     return spark.table(log_table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
 

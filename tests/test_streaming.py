@@ -89,3 +89,18 @@ def test_running_summary_survives_restart(spark, tmp_path_str):
     land(root, "landing/feedback/dt=2/b.csv", f"{HDR_F}\n4,AA1,C,2\n5,AA2,C,NA\n", 5)
     assert sorted(tuple(r) for r in run().collect()) == [("AA1", 2, 3.0), ("AA2", 0, None)]
     assert sorted(tuple(r) for r in run().collect()) == [("AA1", 2, 3.0), ("AA2", 0, None)]
+
+
+def test_uniform_csv_stream_splits_and_restarts(spark, tmp_path_str):
+    root = os.path.join(tmp_path_str, "lake")
+    land(root, "p/a.csv", f"{HDR_P}\r\n1,AA1,Ana,ESP,10\r\n2,AA1,\"Doe, J\",NA,\r\n", 1)
+
+    def run():
+        return landing_stream.stream_uniform_csv_to_parquet(
+            spark, f"{root}/p/*.csv", schemas.LANDED_PASSENGERS, os.path.join(tmp_path_str, "out"),
+            os.path.join(tmp_path_str, "cp"))
+
+    first = sorted((r[0], r[2], r[3], r[4]) for r in run().collect())
+    assert first == [(1, "Ana", "ESP", 10), (2, "Doe, J", None, None)]
+    land(root, "p/b.csv", f"{HDR_P}\n3,AA2,Cy,PER,7\n", 5)
+    assert sorted(r[0] for r in run().collect()) == [1, 2, 3]
