@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import DoubleType, FloatType, MapType, NumericType
 
 
 def _col(c: Column | str) -> Column:
@@ -44,6 +44,14 @@ def round_ratio_half_up(numerator: Column | str, denominator: Column | str,
     return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
 
 
+def row_hash(df: DataFrame) -> Column:
+    """A deterministic 64-bit hash of each row's content (map columns, which
+    have no hash, are left out).  Used to spread rows without randomness, so
+    a recomputed row always lands where it did the first time."""
+    hashable = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
+    return F.xxhash64(*hashable) if hashable else F.lit(0).cast("bigint")
+
+
 def nan_to_null(value: Column | str) -> Column:
     """NaN becomes NULL, so that aggregates skip it like a missing value."""
     c = _col(value)

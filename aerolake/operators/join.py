@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerolake.functions.scalar import row_hash
 from aerolake.operators.aggregate import group_count, group_mean
 
 
@@ -45,7 +46,7 @@ def attach(left: DataFrame, per_key: DataFrame, key: str, how: str = "left",
     salts = _salts(left.sparkSession, salt_buckets)
     if salts == 1:
         return left.join(per_key, on=key, how=how).select(*left.columns, *extra)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salts))
+    salt = F.pmod(row_hash(left), F.lit(salts))
     salted_left = left.withColumn("_salt", salt)
     salted_right = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_left.join(salted_right, on=[key, "_salt"], how=how).select(*left.columns, *extra)

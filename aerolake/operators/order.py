@@ -11,14 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
-
-_PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
 
+from aerolake.functions.scalar import row_hash
 
-def _content_hash(df: DataFrame) -> Column:
-    hashable = [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
-    return F.xxhash64(*hashable) if hashable else F.lit(0)
+_PART_SHIFT = 33  # monotonically_increasing_id keeps the partition above bit 33
 
 
 def with_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
@@ -27,7 +23,7 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     # A hash of each row's content is the last sort key: rows tied on every
     # key but different in content spread over range partitions instead of
     # piling into one task, and a recomputed row keeps its partition.
-    order = [*order, _content_hash(df).asc()]
+    order = [*order, row_hash(df).asc()]
     # One range exchange feeds both branches: the sorted rows, and a count
     # per range partition that needs no sort.  Spark reuses the exchange for
     # the second branch; where reuse is switched off, the ranged rows are
