@@ -91,13 +91,30 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], schema: Struc
     return parse_csv_objects(objects, schema, source_key=source_key, line_sep=line_sep)
 
 
+def _filter(spark: SparkSession, df: DataFrame, where: str, quoted_identifiers: bool) -> DataFrame:
+    """``df`` filtered by the SQL predicate ``where``; with
+    ``quoted_identifiers`` a double-quoted name (``s."col"``) is a column, as
+    in object-store query dialects, while this filter is analysed."""
+    if not quoted_identifiers:
+        return df.where(F.expr(where))
+    key = "spark.sql.ansi.doubleQuotedIdentifiers"
+    before = spark.conf.get(key, "false")
+    spark.conf.set(key, "true")
+    try:
+        return df.where(F.expr(where))
+    finally:
+        spark.conf.set(key, before)
+
+
 def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
                       columns: list[str] | None = None, schema: StructType | None = None,
+                      alias: str | None = None, quoted_identifiers: bool = False,
                       **options: str) -> DataFrame:
-    """``SELECT columns FROM files WHERE where`` straight over stored files
-    of format ``fmt`` (parquet, orc, json, csv); ``where`` is a SQL
-    predicate.  For columnar formats the predicate and the column list
-    reach the file scan."""
+    """``SELECT columns FROM files [alias] WHERE where`` straight over stored
+    files of format ``fmt`` (parquet, orc, json, csv); ``where`` is a SQL
+    predicate, which may name columns through ``alias`` and, with
+    ``quoted_identifiers``, in double quotes.  For columnar formats the
+    predicate and the column list reach the file scan."""
     if fmt == "csv":
         options = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options}
     reader = spark.read.format(fmt).options(**options)
@@ -106,7 +123,9 @@ def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
     df = reader.load(path)
     if fmt == "csv":
         df = _restore_empty_strings(df)
-    df = df.where(F.expr(where))
+    if alias:
+        df = df.alias(alias)
+    df = _filter(spark, df, where, quoted_identifiers)
     return df.select(*columns) if columns else df
 
 

@@ -139,3 +139,14 @@ def test_modified_window(spark, tmp_path_str):
     got = files.read_modified_after(spark, f"{tmp_path_str}/p", schemas.LANDED_PASSENGERS, start,
                                     before=start + dt.timedelta(days=3))
     assert sorted(r["passenger_id"] for r in got.collect()) == [1, 2]
+
+
+def test_select_with_alias_and_quoted_names(spark, small_dir):
+    from aerolake.sources.tables import table_path
+
+    got = files.select_from_files(spark, table_path(small_dir, "departures"), "parquet",
+                                  's."distance_km" > 30', alias="s", quoted_identifiers=True)
+    expected = read_table(spark, small_dir, "departures").where("distance_km > 30")
+    assert got.count() == expected.count()
+    assert spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers") == "false"
+    assert "GreaterThan(distance_km,30" in got._jdf.queryExecution().executedPlan().toString()
