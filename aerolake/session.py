@@ -27,6 +27,25 @@ DEFAULT_CONF = {
 }
 
 
+MB = 1024 * 1024
+
+
+def scale_conf(input_bytes: int, total_cores: int, target_partition_bytes: int = 128 * MB) -> dict[str, str]:
+    """Partition settings sized to the data: about ``target_partition_bytes``
+    per shuffle partition and file split (so each task's share fits in
+    executor memory), at least two tasks per core, and adaptive execution
+    starting from that many shuffle partitions and merging small ones."""
+    cores = max(1, total_cores)
+    shuffle = max(2 * cores, -(-max(0, input_bytes) // target_partition_bytes))
+    split = max(4 * MB, min(target_partition_bytes, max(1, input_bytes) // (2 * cores)))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(split),
+    }
+
+
 def build_session(app_name: str = "aerolake", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session with the library's defaults plus ``conf``."""

@@ -165,3 +165,14 @@ def test_reconcile_against_the_live_catalog(spark):
          (db, "crew", "base", "string", 3, "source", dt.datetime(2025, 1, 1))], catalog.schema)
     got = {r["column_name"]: r["status"] for r in catalog_reconcile(source.unionByName(catalog)).collect()}
     assert got == {"id": "updated", "name": "unchanged", "base": "added"}
+
+
+def test_scale_conf():
+    from aerolake.session import scale_conf
+
+    big = scale_conf(100 * 2 ** 40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2 ** 40 // (128 * 2 ** 20)
+    assert int(big["spark.sql.files.maxPartitionBytes"]) == 128 * 2 ** 20
+    small = scale_conf(10 * 2 ** 20, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(small["spark.sql.files.maxPartitionBytes"]) == 4 * 2 ** 20
