@@ -7,7 +7,9 @@ reordered headers, CRLF lines and quoted line breaks behave the same in
 both.  The file source's checkpoint records which files each micro-batch
 took, so a restarted stream neither repeats nor skips a file.  Names
 starting with ``_`` or ``.`` (markers, temporary uploads) are never
-listed.
+listed.  Feeds whose files all share one header layout can use
+:func:`stream_uniform_csv_to_parquet`, which reads with Spark's CSV reader
+in split byte ranges instead of whole files.
 """
 
 from __future__ import annotations
