@@ -8,6 +8,7 @@ start; finished stages are not rolled back.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from aerolake.plans.delay_rating import export_summary, stamped_summary_load
 from aerolake.plans.occupancy import append_occupancy_booked
 
 
+log = logging.getLogger(__name__)
+
+
 class StageFailed(RuntimeError):
     def __init__(self, stage: str, cause: BaseException):
         super().__init__(f"stage {stage!r} failed: {cause}")
@@ -46,10 +50,13 @@ def airline_chain(spark: SparkSession, data_dir: str, database: str, staging: st
                                       mode="append", load_time=load_time)),
     ]
     for name, run in stages:
+        log.info("stage %s: starting", name)
         try:
             run()
         except Exception as exc:
+            log.error("stage %s failed; later stages will not run", name)
             raise StageFailed(name, exc) from exc
+        log.info("stage %s: done", name)
     return spark.table(f"{database}.flight_feedback_summary_lab")
 
 

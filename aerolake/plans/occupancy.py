@@ -9,6 +9,8 @@ when adaptive execution measures it small enough.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from aerolake.sinks.writers import append_table, count_written, overwrite_table
 from aerolake.sources.tables import read_table
 
 KEY = "flight_number"
+log = logging.getLogger(__name__)
 
 
 def occupancy_all(flights: DataFrame, passengers: DataFrame) -> DataFrame:
@@ -75,7 +78,9 @@ def append_occupancy_booked(spark: SparkSession, data_dir: str, table: str) -> i
     rows_inserted, counted from the write itself."""
     result = occupancy_booked(read_table(spark, data_dir, "flights"),
                               read_table(spark, data_dir, "passengers"))
-    return count_written(result, lambda df: append_table(df, table))
+    inserted = count_written(result, lambda df: append_table(df, table))
+    log.info("appended %d occupancy rows to %s", inserted, table)
+    return inserted
 
 
 def run_occupancy_booked(spark: SparkSession, data_dir: str, database: str | None = None,
