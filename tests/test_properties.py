@@ -54,3 +54,60 @@ def test_landed_parser_agrees_with_python_csv(spark, rows, header, line_end):
                                     schemas.LANDING_FILES)
     got = sorted(tuple(r) for r in parse_csv_objects(objects, schemas.LANDED_PASSENGERS).collect())
     assert got == sorted((pid, "AA1", name, "ESP", fare) for pid, name, fare in rows)
+
+
+def _apply_updates_by_hand(items, updates):
+    """The all-or-none batch rules written out in plain Python."""
+    state = {k: dict(v) for k, v in items.items()}
+    batches = {}
+    for u in updates:
+        batches.setdefault(u["batch_id"], []).append(u)
+    for batch_id in sorted(batches):
+        batch = batches[batch_id]
+        keys = [(u["product_id"], u["category"]) for u in batch]
+        if any(k[0] is None for k in keys) or any(k not in items for k in keys) or \
+                len(set(keys)) != len(keys):
+            continue
+        for u in batch:
+            row = state[(u["product_id"], u["category"])]
+            for attr in ("name", "stock", "color"):
+                if u[attr] is not None:
+                    row[attr] = u[attr]
+            row["updated_at"] = u["changed_at"]
+    return state
+
+
+KEYS_POOL = st.sampled_from([("P1", "a"), ("P1", "b"), ("P2", "a"), ("PX", "a"), (None, "a")])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.integers(1, 4), KEYS_POOL, st.one_of(st.none(), st.sampled_from(["n1", "n2"])),
+                          st.one_of(st.none(), st.integers(0, 9)),
+                          st.one_of(st.none(), st.sampled_from(["red", "blue"]))),
+                min_size=0, max_size=10))
+def test_update_batches_match_plain_python(spark, changes):
+    import datetime as dt
+
+    from aerolake.operators.keyed import keyed_update
+
+    t0 = dt.datetime(2025, 1, 1)
+    items = {("P1", "a"): {"name": "x", "stock": 1, "color": None, "updated_at": t0},
+             ("P1", "b"): {"name": "y", "stock": None, "color": None, "updated_at": t0},
+             ("P2", "a"): {"name": "z", "stock": 5, "color": None, "updated_at": t0}}
+    updates = [{"change_id": i, "batch_id": b, "product_id": k[0], "category": k[1], "name": n,
+                "stock": s, "color": c, "changed_at": t0 + dt.timedelta(minutes=i + 1)}
+               for i, (b, k, n, s, c) in enumerate(changes)]
+    items_df = spark.createDataFrame(
+        [(k[0], k[1], v["name"], v["stock"], v["updated_at"]) for k, v in items.items()],
+        "product_id string, category string, name string, stock int, updated_at timestamp_ntz")
+    updates_df = spark.createDataFrame(
+        [(u["change_id"], u["batch_id"], u["product_id"], u["category"], u["name"], u["stock"],
+          u["color"], u["changed_at"]) for u in updates],
+        "change_id long, batch_id long, product_id string, category string, name string, "
+        "stock int, color string, changed_at timestamp_ntz")
+    state, _ = keyed_update(items_df, updates_df, ["product_id", "category"], ["name", "stock", "color"])
+    got = {(r["product_id"], r["category"]): (r["name"], r["stock"], r["color"], r["updated_at"])
+           for r in state.collect()}
+    expected = {k: (v["name"], v["stock"], v["color"], v["updated_at"])
+                for k, v in _apply_updates_by_hand(items, updates).items()}
+    assert got == expected
