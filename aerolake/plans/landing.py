@@ -35,10 +35,11 @@ JSON_KINDS = {"products": schemas.LANDED_PRODUCTS}
 
 
 def landed_csv(landing: DataFrame, kind: str, source_key: str | None = None,
-               line_sep: str | None = None) -> DataFrame:
+               line_sep: str | None = None, spread_records: int | None = None) -> DataFrame:
     """Typed rows of every ``landing/<kind>/...csv`` object."""
     objects = select_objects(landing, f"{PREFIX}{kind}/", ".csv")
-    return parse_csv_objects(objects, CSV_KINDS[kind], source_key=source_key, line_sep=line_sep)
+    return parse_csv_objects(objects, CSV_KINDS[kind], source_key=source_key, line_sep=line_sep,
+                             spread_records=spread_records)
 
 
 def crlf_objects(landing: DataFrame, kind: str) -> DataFrame:
@@ -117,10 +118,16 @@ def ingest_accounting(landing: DataFrame) -> DataFrame:
     return with_ingest_status(landing).select("object_key", "kind", "status", "records")
 
 
-def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str) -> DataFrame:
+def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str,
+                         spread_records: int | None = 100_000) -> DataFrame:
     """Ingest every landed object by kind into typed Parquet tables under
     ``out_dir/<kind>`` and quarantine the keys of rejected objects under
-    ``out_dir/quarantine``.  Returns the per-object accounting."""
+    ``out_dir/quarantine``.  Returns the per-object accounting.
+
+    CSV records are rebalanced in blocks of ``spread_records`` before they
+    are typed and written, so one very large object is spread over many
+    tasks and the typed tables get evenly sized files.
+    """
     checked = with_ingest_status(landing)
 
     def loaded(kind: str) -> DataFrame:
@@ -129,7 +136,7 @@ def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str)
         return checked.where(F.col("kind") == kind).where(F.col("status") == "loaded")
 
     for kind in CSV_KINDS:
-        (landed_csv(loaded(kind), kind, source_key="source_key")
+        (landed_csv(loaded(kind), kind, source_key="source_key", spread_records=spread_records)
          .write.parquet(f"{out_dir}/{kind}"))
     for kind, schema in JSON_KINDS.items():
         (parse_json_array_objects(loaded(kind), schema, source_key="source_key")

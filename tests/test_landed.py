@@ -10,6 +10,7 @@ import os
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from aerolake import schemas
 from aerolake.plans import landing
@@ -189,3 +190,20 @@ def test_arrival_lag_bounds_ignore_daylight_saving(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [("feedback", 3, 1, 1, 1, pytest.approx(3 + 1 / 86400))]
+
+
+def test_spread_records_keeps_rows_and_spreads_a_large_object(spark):
+    rows = "\n".join(f"{i},AA{i % 3},\"N, {i}\",ESP,{i}" for i in range(5000))
+    content = "passenger_id,flight_number,name,nationality,fare\n" + rows + "\n"
+    df = objects(spark, [("landing/passengers/dt=1/big.csv", content),
+                         ("landing/passengers/dt=1/small.csv", "fare,passenger_id\n1,9\n")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        spread = parse_csv_objects(df, schemas.LANDED_PASSENGERS, spread_records=500)
+        parts = spread.groupBy(F.spark_partition_id()).count().count()
+        got = sorted((tuple(r) for r in spread.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    plain = sorted((tuple(r) for r in parse_csv_objects(df, schemas.LANDED_PASSENGERS).collect()), key=repr)
+    assert got == plain and len(got) == 5001
+    assert parts > 1
