@@ -24,6 +24,7 @@ JOBS = {
     "occupancy_all": occupancy.run_occupancy_all,
     "occupancy_booked": occupancy.run_occupancy_booked,
     "route_occupancy": occupancy.run_route_occupancy,
+    "monthly_route_occupancy": occupancy.run_monthly_route_occupancy,
     "load_row_count": occupancy.run_load_row_count,
     "delay_rating_summary": delay_rating.run_delay_rating_summary,
     "stamped_summary_load": delay_rating.run_stamped_summary_load,

@@ -63,6 +63,20 @@ def route_occupancy(occupancy: DataFrame) -> DataFrame:
     )
 
 
+def monthly_route_occupancy(occupancy: DataFrame) -> DataFrame:
+    """Per (origin, destination) and calendar month of the schedule date of
+    ``occupancy_all`` rows: schedule rows, seats, bookings and the mean
+    occupancy rate, to follow seasonal load on each route."""
+    return occupancy.groupBy(
+        "origin", "destination", F.date_trunc("month", F.col("date")).cast("date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("schedule_rows"),
+        F.sum("capacity").cast("bigint").alias("seats"),
+        F.sum("passenger_count").cast("bigint").alias("bookings"),
+        F.avg("occupancy_rate").alias("average_occupancy"),
+    )
+
+
 def run_occupancy_all(spark: SparkSession, data_dir: str, database: str | None = None,
                       table: str = "flights_occupancy") -> DataFrame:
     """Compute ``occupancy_all`` and overwrite ``database.table`` with it."""
@@ -104,6 +118,11 @@ def run_route_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
                                          read_table(spark, data_dir, "passengers")))
 
 
+def run_monthly_route_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_route_occupancy(occupancy_all(read_table(spark, data_dir, "flights"),
+                                                 read_table(spark, data_dir, "passengers")))
+
+
 # Reference SQL (DuckDB dialect) over the same tables, used to test the jobs.
 OCCUPANCY_ALL_SQL = """
 WITH bookings AS (
@@ -136,3 +155,10 @@ SELECT origin, destination, count(*) AS schedule_rows, sum(capacity) AS seats,
        sum(passenger_count) AS bookings, avg(occupancy_rate) AS average_occupancy
 FROM ({OCCUPANCY_ALL_SQL}) GROUP BY origin, destination
 """
+
+MONTHLY_ROUTE_OCCUPANCY_SQL = f"""
+SELECT origin, destination, date_trunc('month', date)::DATE AS month, count(*) AS schedule_rows,
+       sum(capacity) AS seats, sum(passenger_count) AS bookings,
+       avg(occupancy_rate) AS average_occupancy
+FROM ({OCCUPANCY_ALL_SQL}) GROUP BY origin, destination, date_trunc('month', date)
+"""
