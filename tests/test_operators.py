@@ -176,3 +176,10 @@ def test_scale_conf():
     small = scale_conf(10 * 2 ** 20, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(small["spark.sql.files.maxPartitionBytes"]) == 4 * 2 ** 20
+
+
+def test_positions_with_a_map_column(spark):
+    df = spark.createDataFrame([(i % 4, {"k": i}) for i in range(40)], "a int, m map<string,int>")
+    got = with_positions(df, [F.col("a").asc()]).collect()
+    assert sorted(r["position"] for r in got) == list(range(1, 41))
+    assert [r["a"] for r in sorted(got, key=lambda r: r["position"])] == sorted(i % 4 for i in range(40))

@@ -111,3 +111,35 @@ def test_update_batches_match_plain_python(spark, changes):
     expected = {k: (v["name"], v["stock"], v["color"], v["updated_at"])
                 for k, v in _apply_updates_by_hand(items, updates).items()}
     assert got == expected
+
+
+@SETTINGS
+@given(st.lists(st.tuples(KEYS_POOL, st.one_of(st.none(), st.sampled_from(["n1", "n2"])),
+                          st.one_of(st.none(), st.integers(0, 9)), st.integers(0, 3)),
+                min_size=0, max_size=10))
+def test_puts_match_plain_python(spark, changes):
+    import datetime as dt
+
+    from aerolake.operators.keyed import keyed_put
+
+    t0 = dt.datetime(2025, 1, 1)
+    items = {("P1", "a"): ("x", 1, t0), ("P2", "a"): ("z", 5, t0)}
+    puts = [(i, k[0], k[1], n, s, t0 + dt.timedelta(minutes=m)) for i, (k, n, s, m) in enumerate(changes)]
+    # Plain Python: the latest put per key (by time, then change id) replaces the item.
+    expected = {k: (v[0], v[1], v[2]) for k, v in items.items()}
+    latest = {}
+    for cid, pid, cat, name, stock, at in puts:
+        if pid is None:
+            continue
+        if (pid, cat) not in latest or (at, cid) > latest[(pid, cat)][0]:
+            latest[(pid, cat)] = ((at, cid), (name, stock, at))
+    expected.update({k: v[1] for k, v in latest.items()})
+    items_df = spark.createDataFrame([(k[0], k[1], *v) for k, v in items.items()],
+                                     "product_id string, category string, name string, stock int, "
+                                     "updated_at timestamp_ntz")
+    puts_df = spark.createDataFrame(puts, "change_id long, product_id string, category string, "
+                                          "name string, stock int, changed_at timestamp_ntz")
+    state, rejected = keyed_put(items_df, puts_df, ["product_id", "category"], ["name", "stock"])
+    got = {(r["product_id"], r["category"]): (r["name"], r["stock"], r["updated_at"]) for r in state.collect()}
+    assert got == expected
+    assert rejected.count() == sum(1 for p in puts if p[1] is None)
