@@ -57,6 +57,7 @@ JOBS = {
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and write or show its result."""
     parser = argparse.ArgumentParser(prog="python -m aerolake", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("job", help="job name, or 'list'")

@@ -34,6 +34,7 @@ def catalog_snapshot(spark: SparkSession, databases: list[str], side: str = "cat
 
 
 def run_catalog_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schema drift between the source and catalog snapshots in ``column_snapshots``."""
     return catalog_reconcile(read_table(spark, data_dir, "column_snapshots"))
 
 

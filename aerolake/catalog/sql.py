@@ -127,11 +127,13 @@ def insert_by_name(spark: SparkSession, table: str, rows: DataFrame) -> None:
 
 
 def run_sql_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seats and schedule rows per origin, by SQL over the registered ``flights`` table."""
     register_tables(spark, data_dir, ["flights"])
     return sql_query(spark, ORIGIN_SEATS_SQL)
 
 
 def run_sql_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origin seat report materialized through a temporary Parquet table, read back."""
     register_tables(spark, data_dir, ["flights"])
     database = session.fresh_database(spark, "results")
     return ctas(spark, ORIGIN_SEATS_SQL, database,
@@ -139,17 +141,20 @@ def run_sql_ctas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_sql_unload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origin seat report exported as Parquet to a fresh path, read back."""
     register_tables(spark, data_dir, ["flights"])
     return unload(spark, ORIGIN_SEATS_SQL, f"{session.new_work_dir(spark, 'unload')}/result")
 
 
 def run_sql_csv_result(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The origin seat report delivered as CSV files, read back with its own schema."""
     register_tables(spark, data_dir, ["flights"])
     return csv_result(spark, ORIGIN_SEATS_SQL, f"{session.new_work_dir(spark, 'csv-result')}/result")
 
 
 def run_sql_parameterized(spark: SparkSession, data_dir: str, origin: str = "EFS",
                           date_from: str = "2025-03-01", date_to: str = "2025-06-30") -> DataFrame:
+    """Schedule rows of one origin within a date range, with the values bound as parameters."""
     import datetime as dt
 
     register_tables(spark, data_dir, ["flights"])
@@ -173,6 +178,7 @@ def run_external_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_declared_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declare the commented lab summary table and load the summary into it by name."""
     from aerolake.plans.delay_rating import delay_rating_summary
 
     database = session.fresh_database(spark, "lab")

@@ -32,6 +32,7 @@ def _listed_files(spark: SparkSession, path: str) -> list[str] | None:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists (file or folder)."""
     try:
         hadoop = _hadoop(spark, path)
     except Exception:

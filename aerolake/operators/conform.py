@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TargetColumn:
+    """One column of a declared target shape: name, Spark type, optional length limit and source column."""
     name: str
     type: str
     max_length: int | None = None  # for VARCHAR(n) columns

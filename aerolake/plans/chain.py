@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 
 
 class StageFailed(RuntimeError):
+    """Raised when a stage of the chain fails; ``stage`` names it."""
     def __init__(self, stage: str, cause: BaseException):
         super().__init__(f"stage {stage!r} failed: {cause}")
         self.stage = stage

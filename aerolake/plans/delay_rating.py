@@ -110,6 +110,7 @@ def export_summary(spark: SparkSession, data_dir: str, database: str, staging: s
 
 
 def run_delay_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay and rating summary: overwrite its table and stage a CSV copy."""
     work = session.new_work_dir(spark, "delay-rating")
     database = session.fresh_database(spark, "summary")
     return export_summary(spark, data_dir, database, f"{work}/staging/summary_csv")
@@ -147,15 +148,18 @@ def run_stamped_summary_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of mean delay and mean rating over flight numbers."""
     return delay_rating_correlation(read_table(spark, data_dir, "flight_delays"),
                                     read_table(spark, data_dir, "feedback"))
 
 
 def run_route_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operated flights, delayed flights and delays per route."""
     return route_delays(read_table(spark, data_dir, "flight_delays"))
 
 
 def run_rating_by_delay_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating of feedback rows per delay band of their flight number."""
     return rating_by_delay_band(read_table(spark, data_dir, "flight_delays"),
                                 read_table(spark, data_dir, "feedback"))
 

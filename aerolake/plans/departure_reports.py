@@ -16,27 +16,33 @@ def _departures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_grouped_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures and price and distance statistics per route, busiest first."""
     return route_report(_departures(spark, data_dir))
 
 
 def run_weekday_hour_price_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures, mean price and mean distance per ISO weekday and hour."""
     return weekday_hour_report(_departures(spark, data_dir))
 
 
 def run_head(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` departures by time, numbered."""
     return head(_departures(spark, data_dir), ["scheduled_departure", "departure_id"], n)
 
 
 def run_ratio_percent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price per 100 km of every departure; NULL for zero or missing distance."""
     return _departures(spark, data_dir).select(
         "departure_id", ratio_percent("price", "distance_km").alias("price_per_100km"))
 
 
 def run_fill_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures with missing or NaN price and distance set to 0."""
     return fill_missing(_departures(spark, data_dir), 0)
 
 
 def run_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ISO weekday and hour of every departure."""
     return weekday_hour(_departures(spark, data_dir).select("departure_id", "scheduled_departure"),
                         "scheduled_departure").drop("scheduled_departure")
 

@@ -71,50 +71,61 @@ def _t(spark, data_dir, name):
 
 
 def run_group_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bookings per flight number."""
     return group_count(_t(spark, data_dir, "passengers"), KEY, "passenger_count")
 
 
 def run_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per flight number."""
     return group_mean(_t(spark, data_dir, "feedback"), KEY, "rating", "average_rating")
 
 
 def run_round_measure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean rating per flight number, rounded half up to two places."""
     return rounded_mean_rating(_t(spark, data_dir, "feedback"))
 
 
 def run_inner_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback rows of operated flight numbers with the mean delay of their flight number."""
     return attach_mean(_t(spark, data_dir, "feedback"), _t(spark, data_dir, "flight_delays"),
                        KEY, "delay_minutes", "average_delay", how="inner")
 
 
 def run_left_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every departure with the number of bookings on its flight number."""
     return attach_count(_t(spark, data_dir, "departures"), _t(spark, data_dir, "passengers"),
                         KEY, "passenger_count", how="left")
 
 
 def run_attach_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every operated-flight row with the mean delay of its flight number."""
     return attach_group_mean(_t(spark, data_dir, "flight_delays"), KEY, "delay_minutes",
                              "average_delay")
 
 
 def run_load_timestamp(spark: SparkSession, data_dir: str,
                        load_time: dt.datetime = dt.datetime(2026, 1, 5, 8, 30, 0, 123456)) -> DataFrame:
+    """Operated-flight rows stamped with one load time."""
     return load_timestamp(_t(spark, data_dir, "flight_delays"), load_time)
 
 
 def run_feedback_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback with repeated deliveries collapsed."""
     return dedupe_feedback(_t(spark, data_dir, "feedback"))
 
 
 def run_tail(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """The last ``n`` feedback rows by submission time, numbered in time order."""
     return tail(_t(spark, data_dir, "feedback"), ["submitted_at", "feedback_id"], n)
 
 
 def run_order_by(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The schedule in report order, numbered."""
     return schedule_listing(_t(spark, data_dir, "flights"))
 
 
 def run_feedback_rating_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback rows with a validation status; clean and quarantine tables written."""
     return validate_feedback(spark, _t(spark, data_dir, "feedback"),
                              session.fresh_database(spark, "feedback"))
 
@@ -131,12 +142,14 @@ def run_categorical_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_batched_process(spark: SparkSession, data_dir: str, batch_rows: int = 10_000) -> DataFrame:
+    """Name lengths of all passengers, computed in bounded Arrow batches."""
     passengers = _t(spark, data_dir, "passengers").select("passenger_id", "name")
     return batched.batched_process(passengers, batched.name_chars,
                                    "passenger_id bigint, name_chars int", batch_rows)
 
 
 def run_conform_to_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay and rating summary in the shape of the declared summary table."""
     summary = delay_rating_summary(_t(spark, data_dir, "flight_delays"), _t(spark, data_dir, "feedback"))
     return conform_to_schema(summary, FLIGHT_FEEDBACK_SUMMARY)
 

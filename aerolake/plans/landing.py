@@ -152,37 +152,45 @@ def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str,
 # Runners over a data folder holding the landing_files and input_manifest tables.
 
 def run_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the landed flight schedule CSV files."""
     return landed_csv(read_table(spark, data_dir, "landing_files"), "flights")
 
 
 def run_csv_multi_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of all landed feedback CSV files, columns matched by header name."""
     return landed_csv(read_table(spark, data_dir, "landing_files"), "feedback")
 
 
 def run_csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of the landed CRLF passenger CSV objects."""
     objects = crlf_objects(read_table(spark, data_dir, "landing_files"), "passengers")
     return parse_csv_objects(objects, schemas.LANDED_PASSENGERS, header=True, line_sep="\r\n")
 
 
 def run_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the landed product JSON arrays."""
     return landed_products(read_table(spark, data_dir, "landing_files"))
 
 
 def run_incremental_scan(spark: SparkSession, data_dir: str,
                          cutoff: dt.datetime = dt.datetime(2025, 7, 1)) -> DataFrame:
+    """Passenger records of landed CSV files modified after ``cutoff``."""
     return incremental_passengers(read_table(spark, data_dir, "landing_files"), cutoff)
 
 
 def run_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing area as a listing of objects."""
     return object_inventory(read_table(spark, data_dir, "landing_files"))
 
 
 def run_missing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected inputs per run that have not arrived or are empty."""
     return missing_inputs(read_table(spark, data_dir, "input_manifest"),
                           read_table(spark, data_dir, "landing_files"))
 
 
 def run_landing_typed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ingest of the landing area with per-object accounting."""
     out = session.new_work_dir(spark, "landing-ingest")
     return landing_typed_ingest(spark, read_table(spark, data_dir, "landing_files"), out)
 
@@ -229,6 +237,7 @@ def arrival_lag(landing: DataFrame, on_time_days: int = 3) -> DataFrame:
 
 
 def run_landing_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each landing feed delivers, per kind."""
     return arrival_lag(read_table(spark, data_dir, "landing_files"))
 
 

@@ -114,11 +114,13 @@ def run_load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_route_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule rows, seats, bookings and mean occupancy per route."""
     return route_occupancy(occupancy_all(read_table(spark, data_dir, "flights"),
                                          read_table(spark, data_dir, "passengers")))
 
 
 def run_monthly_route_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Schedule rows, seats, bookings and mean occupancy per route and month."""
     return monthly_route_occupancy(occupancy_all(read_table(spark, data_dir, "flights"),
                                                  read_table(spark, data_dir, "passengers")))
 

@@ -67,6 +67,7 @@ def _work(spark, name):
 
 
 def run_parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departures Parquet table as stored."""
     return read_parquet(spark, table_path(data_dir, "departures"))
 
 
@@ -78,36 +79,42 @@ def run_file_select(spark: SparkSession, data_dir: str, min_km: float = 30.0) ->
 
 
 def run_csv_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feedback written as CSV and read back."""
     path = f"{_work(spark, 'csv-write')}/feedback_csv"
     writers.write_csv(_t(spark, data_dir, "feedback"), path)
     return read_csv(spark, path, FEEDBACK)
 
 
 def run_parquet_write(spark: SparkSession, data_dir: str, codec: str = "zstd") -> DataFrame:
+    """Passengers written as Parquet with ``codec`` and read back."""
     path = f"{_work(spark, 'parquet-write')}/passengers"
     writers.write_parquet(_t(spark, data_dir, "passengers"), path, codec)
     return spark.read.parquet(path)
 
 
 def run_parquet_write_max_rows(spark: SparkSession, data_dir: str, max_rows: int = 100) -> DataFrame:
+    """Departures written as Parquet with at most ``max_rows`` rows per file, read back."""
     path = f"{_work(spark, 'parquet-max-rows')}/departures"
     writers.write_parquet_max_rows(_t(spark, data_dir, "departures"), path, max_rows)
     return spark.read.parquet(path)
 
 
 def run_parquet_write_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departures written partitioned by weekday and hour, read back."""
     path = f"{_work(spark, 'parquet-partitioned')}/departures"
     partitioned_departures(_t(spark, data_dir, "departures"), path)
     return read_partitioned(spark, path)
 
 
 def run_sorted_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passengers written sorted by booking time, read back."""
     path = f"{_work(spark, 'sorted-write')}/passengers"
     writers.write_sorted(_t(spark, data_dir, "passengers"), path, "booked_at")
     return spark.read.parquet(path)
 
 
 def run_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Operated flights appended twice to a fresh catalog table."""
     table = f"`{session.fresh_database(spark, 'loads')}`.`flight_delays_copy`"
     rows = _t(spark, data_dir, "flight_delays")
     writers.append_table(rows, table)
@@ -116,6 +123,7 @@ def run_table_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A catalog table of another schema overwritten twice with operated flights."""
     table = f"`{session.fresh_database(spark, 'loads')}`.`flight_delays_copy`"
     # The table exists beforehand with another schema, which the overwrite replaces.
     writers.append_table(spark.range(3).withColumnRenamed("id", "previous_id"), table)
@@ -126,6 +134,7 @@ def run_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_publish_and_verify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delay and rating summary published as Parquet and CSV and verified."""
     summary = delay_rating_summary(_t(spark, data_dir, "flight_delays"), _t(spark, data_dir, "feedback"))
     return publish_and_verify(spark, summary.select(*DELAY_RATING_SUMMARY.fieldNames()),
                               _work(spark, "publish"))

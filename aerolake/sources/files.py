@@ -184,6 +184,7 @@ def read_parquet(spark: SparkSession, path: str | list[str],
 
 
 def read_orc(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read ORC files, with a declared schema when given."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.orc(path)
 
