@@ -141,7 +141,8 @@ def test_incremental_cutoff_is_strict_and_empty_selection_has_schema(spark):
     assert landing.incremental_passengers(df, T0 - dt.timedelta(microseconds=1)).count() == 1
 
 
-def test_ingest_accounting(spark, tmp_path_str):
+@pytest.mark.parametrize("chunk_chars", [None, 64])
+def test_ingest_accounting(spark, tmp_path_str, chunk_chars):
     hdr = "passenger_id,flight_number,name,nationality,fare"
     df = objects(spark, [
         ("landing/passengers/dt=1/ok.csv", f"{hdr}\r\n1,A,\"x\ny\",C,2\r\n3,A,B,C,4\r\n"),
@@ -154,7 +155,8 @@ def test_ingest_accounting(spark, tmp_path_str):
         ("landing/products/dt=1/i.json", '[{"product_id": "P", "category": "c", "name": "n"}]'),
     ])
     acc = {r["object_key"].rsplit("/", 1)[-1]: (r["kind"], r["status"], r["records"])
-           for r in landing.landing_typed_ingest(spark, df, tmp_path_str).collect()}
+           for r in landing.landing_typed_ingest(spark, df, tmp_path_str,
+                                                 chunk_chars=chunk_chars).collect()}
     assert acc == {
         "ok.csv": ("passengers", "loaded", 2), "hdr.csv": ("passengers", "header_only", 0),
         "empty.csv": ("passengers", "empty", 0), "bad.csv": ("passengers", "rejected", 0),
@@ -207,3 +209,14 @@ def test_spread_records_keeps_rows_and_spreads_a_large_object(spark):
     plain = sorted((tuple(r) for r in parse_csv_objects(df, schemas.LANDED_PASSENGERS).collect()), key=repr)
     assert got == plain and len(got) == 5001
     assert parts > 1
+
+
+def test_chunked_parse_refuses_records_longer_than_a_chunk(spark):
+    from aerolake.sources.landed import parse_csv_objects_chunked
+
+    content = "passenger_id,flight_number,name,nationality,fare\n1,AA1," + "x" * 500 + ",ESP,2\n3,A,B,C,4\n"
+    df = objects(spark, [("landing/passengers/dt=1/long.csv", content)])
+    with pytest.raises(ValueError, match="longer than chunk_chars"):
+        parse_csv_objects_chunked(df, schemas.LANDED_PASSENGERS, 100)
+    ok = parse_csv_objects_chunked(df, schemas.LANDED_PASSENGERS, 600)
+    assert sorted(r["passenger_id"] for r in ok.collect()) == [1, 3]
