@@ -2,18 +2,20 @@
 
 from aerolake.sources.tables import read_table
 from aerolake.sources.files import (
-    read_csv, read_csv_by_header, read_csv_dialect, read_json, read_json_array, read_orc,
-    read_parquet, read_partitioned, read_modified_after, inventory_files, select_from_files,
+    inventory_files, read_csv, read_csv_by_header, read_csv_dialect, read_csv_dialect_by_name,
+    read_json, read_json_array, read_modified_after, read_orc, read_parquet, read_partitioned,
+    select_from_files,
 )
 from aerolake.sources.landed import (
-    parse_csv_objects, parse_json_array_objects,
-    select_objects, object_inventory, objects_modified_after,
+    object_inventory, objects_modified_after, parse_csv_objects, parse_csv_objects_chunked,
+    parse_json_array_objects, select_objects,
 )
 
 __all__ = [
-    "read_table", "read_csv", "read_csv_dialect", "read_json", "read_json_array",
-    "read_csv_by_header", "select_from_files", "read_orc", "read_parquet", "read_partitioned", "read_modified_after",
-    "inventory_files", "parse_csv_objects",
-    "parse_json_array_objects", "select_objects", "object_inventory",
-    "objects_modified_after",
+    "read_table",
+    "inventory_files", "read_csv", "read_csv_by_header", "read_csv_dialect",
+    "read_csv_dialect_by_name", "read_json", "read_json_array", "read_modified_after",
+    "read_orc", "read_parquet", "read_partitioned", "select_from_files",
+    "object_inventory", "objects_modified_after", "parse_csv_objects",
+    "parse_csv_objects_chunked", "parse_json_array_objects", "select_objects",
 ]
