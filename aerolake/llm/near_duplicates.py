@@ -2,10 +2,11 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a limit.  Similar documents are put into one group, by the smallest shingle
-that they share with others.  A group's token union, all shingles of its
-members, bounds how much any member can have in common with a query: only
-groups that hold one of the shingles which the query cannot all miss are
-looked up, and a set is compared one by one only if enough of it lies in the
+that they share with others, and compared there.  Sets that have linked make
+the groups of a second turn.  A group's token union, all shingles of its
+members, bounds how much any member can have in common with a query from
+outside: a query opens only groups that hold one of the shingles which it
+cannot all miss, and is compared one by one only if enough of it lies in the
 union.
 
 Most documents resemble no other.  A count-min sketch over a fixed third of
@@ -29,6 +30,8 @@ from aerolake.sources.tables import read_table
 
 #: Shingles below this hash are in the sketch, and all shingles of sets smaller than SMALL.
 SKETCHED, SMALL = np.uint64((1 << 64) // 3), 100
+#: Sets of a group that are compared in one task.
+GROUP = 2000
 _LONGS = pa.list_(pa.int64())
 
 
@@ -119,6 +122,24 @@ def _similar_sets(placed: DataFrame, percent: int) -> DataFrame:
     return placed.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary")
 
 
+def _placed(members: DataFrame, queries: DataFrame, single: DataFrame) -> DataFrame:
+    """Sets with their shingles, by the group in which they are compared.
+
+    ``members`` (set_key, home) of a large group are dealt into several of
+    bounded size.  The ``queries`` (set_key, home) come to all of them; if
+    the members are the queries themselves, only their smallest set does, as
+    it joins near copies of it from all parts.
+    """
+    among = members is queries
+    sizes = stored(members.groupBy("home").agg(
+        F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.min("set_key").alias("leader")), "group-sizes")
+    dealt = members.join(sizes, "home").select("set_key", "home", F.pmod(F.xxhash64("set_key"), "parts").cast("int").alias("part"))
+    calls = sizes.where("parts > 1").select(F.col("leader").alias("set_key"), "home", "parts") if among else queries.join(sizes.drop("leader"), "home")
+    calls = calls.select("set_key", "home", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    placed = dealt.unionByName(calls).distinct().select("set_key", F.xxhash64("home", "part").alias("group"))
+    return placed.join(single.select("set_key", "tokens"), "set_key")
+
+
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """One row for each row of ``docs``: its id, ``n_shingles`` (distinct ones)
     and ``component_id``, the smallest id that links lead to, its own included.
@@ -163,13 +184,19 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
     sets = stored(texts.mapInArrow(run, "id long, n_shingles long, set_key binary, tokens array<long>, probes array<long>"), "shingle-sets")
     single = stored(sets.where("probes IS NOT NULL").groupBy("set_key").agg(F.first("tokens").alias("tokens"), F.first("probes").alias("probes")),
                     "distinct-sets")
-    home = F.col("probes")[0]
-    probed = single.select("set_key", home.alias("home"), F.explode("probes").alias("token"))
-    matrix = probed.select("token", F.col("home").alias("group")).distinct()
-    # Of two groups whose members may link, those of the larger one visit the smaller.
-    visits = probed.join(matrix, "token").where("group <= home").select("set_key", "group").distinct()
-    links = _similar_sets(visits.join(single.select("set_key", "tokens"), "set_key"), percent)
-    roots = connected_components(links)
+    homes = single.select("set_key", F.col("probes")[0].alias("home"))
+    links = stored(_similar_sets(_placed(homes, homes, single), percent), "near-links")
+    # What the first groups have joined needs no more comparison; from here on a group is a component.
+    roots = stored(connected_components(links).select(F.col("node").alias("set_key"), F.col("root").alias("home")), "first-components")
+    probes = single.select("set_key", "probes").join(roots, "set_key", "left").withColumn("home", F.coalesce("home", "set_key"))
+    probes = stored(probes, "probes")
+    sizes = probes.groupBy("home").agg(F.count("*").alias("size"))
+    probed = probes.join(sizes, "home").select("set_key", F.struct("size", "home").alias("own"), F.explode("probes").alias("token"))
+    matrix = probed.select("token", F.col("own").alias("other")).distinct()
+    visits = stored(probed.join(matrix, "token").where("own < other").select("set_key", F.col("other.home").alias("home")).distinct(), "visits")
+    visited = probes.select("set_key", "home").join(visits.select("home").distinct(), "home", "left_semi")
+    more = _similar_sets(_placed(visited, visits, single), percent)
+    roots = connected_components(links.unionByName(more))
     members = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("least"))
     rooted = members.join(roots, members.set_key == roots.node, "left").select(
         "set_key", "least", F.coalesce("root", "set_key").alias("root"))

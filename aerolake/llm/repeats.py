@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from aerolake.llm.sketch import RepeatedItems, repeated_items
@@ -85,67 +86,92 @@ def repeated_anchors(docs: DataFrame, sequence: Callable[[pa.RecordBatch], Seque
     return repeated_items(docs.select("text"), lambda part: find_regions(sequence(part), length, gram).anchor, expected)
 
 
+def _chosen(part: pa.RecordBatch, sequence: Callable[[pa.RecordBatch], Sequence], length: int, gram: int,
+            sketch: RepeatedItems) -> tuple[Sequence, Regions, np.ndarray, np.ndarray]:
+    """Items and regions of a part whose anchors are in the sketch, with their last items and their digests."""
+    items = sequence(part)
+    regions = find_regions(items, length, gram)
+    regions = Regions(*(x[sketch(regions.anchor)] for x in regions))
+    end = regions.start + regions.windows - 1 + length
+    return items, regions, end, items.hashes(regions.start, end)
+
+
 def candidate_regions(docs: DataFrame, sequence: Callable[[pa.RecordBatch], Sequence], length: int, gram: int,
-                      sketch: RepeatedItems, describe: Callable[[pa.RecordBatch, Sequence, np.ndarray, np.ndarray], list[bytes]]) -> DataFrame:
+                      sketch: RepeatedItems) -> DataFrame:
     """Regions of ``docs`` (columns text, KEY) whose anchor may repeat.
 
-    Columns: KEY, start (of the first window, in items of its text), windows,
-    anchor, digest (of the region's items; with the anchor it stands for
-    their content), and content, as ``describe`` gives it for the first and
-    last items of regions.
+    Columns: text_id (a number for the text, good within this result), KEY
+    (only in the first row of a text), start (of the first window, in items
+    of its text), windows, anchor and digest, which together stand for the
+    region's content.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = TaskContext.get().partitionId() << 36
         for part in parts(batches):
-            items = sequence(part)
-            regions = find_regions(items, length, gram)
-            regions = Regions(*(x[shared.value(regions.anchor)] for x in regions))
-            if not len(regions.start):
-                continue
-            end = regions.start + regions.windows - 1 + length
+            items, regions, _, digest = _chosen(part, sequence, length, gram, shared.value)
+            later = np.diff(regions.text, prepend=-1) == 0
             yield pa.RecordBatch.from_arrays([
-                part.column(KEY).take(pa.array(regions.text)), pa.array(regions.start - items.first[regions.text]), pa.array(regions.windows),
-                pa.array(regions.anchor.view(np.int64)), pa.array(items.hashes(regions.start, end).view(np.int64)),
-                pa.array(describe(part, items, regions.start, end), pa.binary())],
-                names=[KEY, "start", "windows", "anchor", "digest", "content"])
+                pa.array(regions.text + number), part.column(KEY).take(pa.array(regions.text, mask=later)),
+                pa.array(regions.start - items.first[regions.text]), pa.array(regions.windows),
+                pa.array(regions.anchor.view(np.int64)), pa.array(digest.view(np.int64))],
+                names=["text_id", KEY, "start", "windows", "anchor", "digest"])
+            number += part.num_rows
 
-    schema = f"{KEY} binary, start long, windows long, anchor long, digest long, content binary"
-    return docs.select("text", KEY).mapInArrow(run, schema)
+    schema = f"text_id long, {KEY} binary, start long, windows long, anchor long, digest long"
+    return stored(docs.select("text", KEY).mapInArrow(run, schema), "regions")
 
 
-def distinct_regions(regions: DataFrame) -> DataFrame:
-    """One row for each content of a region, with the number of its ``copies``."""
-    return regions.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.first("windows").alias("windows"), F.first("content").alias("content"))
+def region_contents(docs: DataFrame, sequence: Callable[[pa.RecordBatch], Sequence], length: int, gram: int, sketch: RepeatedItems,
+                    describe: Callable[[pa.RecordBatch, Sequence, np.ndarray, np.ndarray], pa.Array], kind: str) -> DataFrame:
+    """One row for each content of the regions whose anchor is in ``sketch``:
+    anchor, digest, number of ``copies``, and ``content``, of the type
+    ``kind``, as ``describe`` gives it for the first and last items of regions."""
+    shared = docs.sparkSession.sparkContext.broadcast(sketch)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            items, regions, end, digest = _chosen(part, sequence, length, gram, shared.value)
+            if len(end):
+                yield pa.RecordBatch.from_arrays([pa.array(regions.anchor.view(np.int64)), pa.array(digest.view(np.int64)),
+                                                  describe(part, items, regions.start, end)], names=["anchor", "digest", "content"])
+
+    contents = docs.select("text").mapInArrow(run, f"anchor long, digest long, content {kind}")
+    return contents.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.first("content").alias("content"))
 
 
 def group_windows(single: DataFrame) -> DataFrame:
     """Exact groups of windows by hash: anchor, digest and ``runs`` of those
     that occur twice or more.  ``single`` has distinct regions (anchor,
-    digest, copies) and ``content``, 8 bytes of hash for each window, which
-    make 128 bits with the anchor's.  Windows spread over all tasks, also
-    those of one anchor."""
-    each = F.transform(F.sequence(F.lit(1), F.length("content"), F.lit(8)), lambda i: F.hex(F.substring("content", i, F.lit(8))))
-    windows = single.select("anchor", "digest", "copies", F.posexplode(each).alias("place", "window"))
+    digest, copies) with their window hashes for ``content``.  Windows spread
+    over all tasks, also those of one anchor."""
+    windows = single.select("anchor", "digest", "copies", F.posexplode("content").alias("place", "window"))
     again = windows.groupBy("anchor", "window").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor", "window")
     place = F.col("place").cast("long")
     return windows.join(again, ["anchor", "window"]).groupBy("anchor", "digest").agg(
         F.collect_list(F.struct(place.alias("first"), place.alias("last"))).alias("runs"))
 
 
-def window_hashes(hashes: SpanHash, length: int) -> np.ndarray:
-    """A hash of every window, of its own kind so that it adds to the anchor's."""
-    return mixed(hashes.every(length) ^ np.uint64(0x5851F42D4C957F2D))
+def window_hashes(hashes: SpanHash, length: int, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """Hashes of the windows in each stretch of items.  They are of another
+    kind than an anchor's hash, and make 128 bits together with it."""
+    every = mixed(hashes.every(length) ^ np.uint64(0x5851F42D4C957F2D)).view(np.int64)
+    count = end - start - length + 1
+    upto = np.cumsum(count)
+    place = np.repeat(start - upto + count, count) + np.arange(count.sum())
+    return pa.ListArray.from_arrays(pa.array(np.append(0, upto), pa.int32()), pa.array(every[place]))
 
 
 def repeated_starts(regions: DataFrame, found: DataFrame) -> DataFrame:
     """By text (KEY), the first and last of each run (STARTS) of windows that
     repeat.  ``found``: anchor, digest and ``runs`` of repeated windows in a region."""
-    places = regions.select(KEY, "start", "anchor", "digest").join(stored(found, "repeated-regions"), ["anchor", "digest"])
+    places = regions.select("text_id", "start", "anchor", "digest").join(stored(found, "repeated-regions"), ["anchor", "digest"])
     run = F.transform("runs", lambda r: F.struct((F.col("start") + r["first"]).alias("first"), (F.col("start") + r["last"]).alias("last")))
-    # A set, as copies of a text give the same runs again.
-    return stored(places.groupBy(KEY).agg(F.collect_set(run).alias(STARTS)), "repeated-starts")
+    by_text = places.groupBy("text_id").agg(F.collect_list(run).alias(STARTS))
+    keys = regions.where(F.col(KEY).isNotNull()).select("text_id", KEY)
+    # Copies of a text have the same runs.
+    return stored(by_text.join(keys, "text_id").groupBy(KEY).agg(F.first(STARTS).alias(STARTS)), "repeated-starts")
 
 
 def covered(starts: list[list[dict]] | None, length: int, count: int) -> np.ndarray:

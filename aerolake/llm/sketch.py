@@ -45,9 +45,15 @@ def _cells(items: np.ndarray, line: int, cells: int) -> np.ndarray:
     return ((items >> np.uint64(32 * line)) & np.uint64(cells - 1)).astype(np.int64)
 
 
-def repeated_items(frame: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], expected: int) -> RepeatedItems:
-    """Sketch of the ``items`` (uint64) of all parts of ``frame``'s rows.
-    ``expected``: about how many there are."""
+def chosen_items(frame: DataFrame, column: str) -> RepeatedItems:
+    """Sketch that holds the values of a column of longs, each as if it occurred twice."""
+    return repeated_items(frame.select(column), lambda batch: batch.column(column).to_numpy().view(np.uint64).repeat(2), frame.count(), None)
+
+
+def repeated_items(frame: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], expected: int,
+                   column: str | None = "text") -> RepeatedItems:
+    """Sketch of the ``items`` (uint64) of all rows of ``frame``, taken in parts
+    of bounded size of ``column``.  ``expected``: about how many there are."""
     cells = LEAST_CELLS
     while cells < min(MOST_CELLS, CELLS_PER_ITEM * expected):
         cells *= 2
@@ -64,7 +70,7 @@ def repeated_items(frame: DataFrame, items: Callable[[pa.RecordBatch], np.ndarra
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for part in parts(batches):
+        for part in parts(batches, column) if column else batches:
             held.append(items(part))
             size += len(held[-1])
             if size > _FLUSH:

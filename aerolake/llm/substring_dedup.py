@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from aerolake.llm.repeats import (
-    KEY, STARTS, Sequence, candidate_regions, covered, distinct_regions, group_windows, repeated_anchors, repeated_starts, stored,
+    KEY, STARTS, Sequence, candidate_regions, covered, group_windows, region_contents, repeated_anchors, repeated_starts, stored,
     window_hashes, with_key,
 )
+from aerolake.llm.sketch import chosen_items
 from aerolake.llm.text import SpanHash, add_columns, text_of, word_hashes, words_of
 from aerolake.sources.tables import read_table
 
@@ -46,12 +47,17 @@ def remove_repeated_words(docs: DataFrame, length: int = 35, drop: tuple[str, ..
     docs = with_key(docs)
     sketch = repeated_anchors(docs, _words, length, gram, bytes_per_item=6)
 
-    def windows(part: pa.RecordBatch, items: Sequence, start: np.ndarray, end: np.ndarray) -> list[bytes]:
-        every = window_hashes(items.hashes, length)
-        return [every[a:b].tobytes() for a, b in zip(start, end - length + 1)]
-
-    regions = stored(candidate_regions(docs, _words, length, gram, sketch, windows), "regions")
-    found = group_windows(distinct_regions(regions))
+    def windows(part: pa.RecordBatch, items: Sequence, start: np.ndarray, end: np.ndarray) -> pa.Array:
+        return window_hashes(items.hashes, length, start, end)
+
+    regions = candidate_regions(docs, _words, length, gram, sketch)
+    # Where all occurrences of an anchor have the same surroundings, their windows all repeat; others are told apart one by one.
+    anchors = stored(regions.groupBy("anchor").agg((F.min("digest") != F.max("digest")).alias("differ"), F.count("*").alias("n"),
+                                                   F.min("digest").alias("digest"), F.min("windows").alias("windows")).where("n > 1"), "anchors")
+    last = F.struct(F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))
+    whole = anchors.where("NOT differ").select("anchor", "digest", F.array(last).alias("runs"))
+    differing = region_contents(docs, _words, length, gram, chosen_items(anchors.where("differ"), "anchor"), windows, "array<long>")
+    found = whole.unionByName(group_windows(differing.join(anchors.where("differ").select("anchor"), "anchor", "left_semi")))
     marked = docs.join(repeated_starts(regions, found), KEY, "left")
 
     def make(part: pa.RecordBatch) -> list[pa.Array]:

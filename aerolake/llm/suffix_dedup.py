@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from aerolake.llm.repeats import (
-    KEY, STARTS, Sequence, candidate_regions, covered, distinct_regions, group_windows, repeated_anchors, repeated_starts, stored,
+    KEY, STARTS, Sequence, candidate_regions, covered, group_windows, region_contents, repeated_anchors, repeated_starts, stored,
     window_hashes, with_key,
 )
-from aerolake.llm.text import SpanHash, add_columns, text_of
+from aerolake.llm.text import SpanHash, add_columns, parts, text_of
 from aerolake.sources.tables import read_table
 
 #: Bytes of an anchor, and of the regions that a task sorts at a time.
@@ -165,13 +165,13 @@ def _hash_windows(single: DataFrame, length: int) -> DataFrame:
     """``single`` with window hashes for content, as ``group_windows`` takes them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = [window_hashes(SpanHash(np.frombuffer(c, np.uint8)), length).tobytes() for c in batch.column("content").to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.select(["anchor", "digest", "copies"]).columns, pa.array(hashes, pa.binary())],
-                                             names=["anchor", "digest", "copies", "content"])
+        for part in parts(batches, "content"):
+            data, rows = text_of(part.column("content"))
+            yield pa.RecordBatch.from_arrays([*part.select(names).columns, window_hashes(SpanHash(data), length, rows[:-1], rows[1:])],
+                                             names=[*names, "content"])
 
-    columns = single.select("anchor", "digest", "copies", "content")
-    return columns.mapInArrow(run, columns.schema)
+    names = ["anchor", "digest", "copies"]
+    return single.select(*names, "content").mapInArrow(run, "anchor long, digest long, copies long, content array<long>")
 
 
 def _bytes(part: pa.RecordBatch) -> Sequence:
@@ -195,12 +195,12 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, whole_characters:
     docs = with_key(docs)
     sketch = repeated_anchors(docs, _bytes, length, gram, bytes_per_item=1)
 
-    def content(part: pa.RecordBatch, items: Sequence, start: np.ndarray, end: np.ndarray) -> list[bytes]:
+    def content(part: pa.RecordBatch, items: Sequence, start: np.ndarray, end: np.ndarray) -> pa.Array:
         data = text_of(part.column("text")).data.tobytes()
-        return [data[a:b] for a, b in zip(start.tolist(), end.tolist())]
+        return pa.array([data[a:b] for a, b in zip(start.tolist(), end.tolist())], pa.binary())
 
-    regions = stored(candidate_regions(docs, _bytes, length, gram, sketch, content), "regions")
-    single = distinct_regions(regions)
+    regions = candidate_regions(docs, _bytes, length, gram, sketch)
+    single = region_contents(docs, _bytes, length, gram, sketch, content, "binary")
     crowded = stored(regions.select("anchor", "digest").distinct().groupBy("anchor").count().where(f"count > {CROWD}").select("anchor"), "crowded")
     found = _sort_groups(single.join(crowded, "anchor", "left_anti"), length).unionByName(
         group_windows(_hash_windows(single.join(crowded, "anchor", "left_semi"), length)))

@@ -59,9 +59,9 @@ def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[p
 
 
 def text_of(column: pa.Array) -> Text:
-    """The UTF-8 bytes of a string column; null counts as empty."""
+    """The bytes of a string or binary column; null counts as empty."""
     if column.null_count:
-        column = pc.fill_null(column, "")
+        column = pc.fill_null(column, pa.scalar(b"").cast(column.type))
     if pa.types.is_large_string(column.type):
         column = column.cast(pa.string())
     _, offsets, data = column.buffers()
