@@ -117,7 +117,7 @@ class SpanHash:
         n = len(self.sums) - length
         if n <= 0:
             return np.zeros(0, np.uint64)
-        return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n])
+        return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n] + np.uint64(length))
 
 
 def word_hashes(text: Text, words: Words) -> np.ndarray:
