@@ -1,7 +1,7 @@
 """Similarity join of documents on word shingles with a token-group matrix.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
-a limit.  Similar documents are put into one group, by the smallest shingle
+a limit.  Similar documents are put into one group, by the rarest shingle
 that they share with others, and compared there.  Sets that have linked make
 the groups of a second turn.  A group's token union, all shingles of its
 members, bounds how much any member can have in common with a query from
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerolake.llm.components import connected_components
 from aerolake.llm.repeats import stored
-from aerolake.llm.sketch import repeated_items
+from aerolake.llm.sketch import item_counts, repeated_items
 from aerolake.llm.text import SpanHash, Text, mixed, parts, text_of, word_hashes, words_of
 from aerolake.sources.tables import read_table
 
@@ -50,7 +50,7 @@ def shingle_sets(part: pa.RecordBatch, words_each: int) -> list[np.ndarray]:
             sets.append(np.unique(every[a:b - words_each + 1]))
         else:
             # Its length is part of the hash, so it equals no shingle of the usual length.
-            sets.append(hashes(np.array([a]), np.array([b])) + np.uint64(b - a) if b > a else every[:0])
+            sets.append(hashes(np.array([a]), np.array([b])) if b > a else every[:0])
     return sets
 
 
@@ -122,6 +122,32 @@ def _similar_sets(placed: DataFrame, percent: int) -> DataFrame:
     return placed.repartition("group").sortWithinPartitions("group").mapInArrow(run, "a binary, b binary")
 
 
+def _may_miss(size: int, percent: int) -> int:
+    """Shingles of a set that a set linked to it may lack."""
+    return size - -(-percent * size // 100)
+
+
+def _probes(single: DataFrame, percent: int) -> DataFrame:
+    """By set, the shingles that lead to others: of its rarest shingles, as
+    many as a linked set may lack and one more, those that occur elsewhere.
+    Of two linked sets these have one in common.  Sets without any are left out."""
+    size = single.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    shared = single.sparkSession.sparkContext.broadcast(item_counts(single, "tokens", size))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            probes = []
+            for row in batch.column("tokens"):
+                tokens = row.values.to_numpy()
+                times = shared.value(tokens.view(np.uint64))
+                rarest = np.lexsort((tokens, times))[:_may_miss(len(tokens), percent) + 1]
+                probes.append(tokens[rarest[times[rarest] > 1]])
+            found = pa.array([len(p) > 0 for p in probes], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(probes, _LONGS)], names=["set_key", "probes"]).filter(found)
+
+    return single.mapInArrow(run, "set_key binary, probes array<long>")
+
+
 def _placed(members: DataFrame, queries: DataFrame, single: DataFrame) -> DataFrame:
     """Sets with their shingles, by the group in which they are compared.
 
@@ -154,42 +180,30 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
         [_sketched(s) for s in shingle_sets(part, words_each)]), size // 18)
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
-    def candidates(tokens: np.ndarray) -> np.ndarray | None:
-        """The shingles of a set's prefix that others may have, or None if no
-        set can link with it.  Of two linked sets both prefixes, the smallest
-        shingles that may all be missing and one more, have one in common."""
-        may_miss = len(tokens) - -(-percent * len(tokens) // 100)
+    def may_link(tokens: np.ndarray) -> bool:
+        """False if so many shingles occur nowhere else that no other set can link."""
         # All shingles are in the sketch if every set that could link is small, else those below SKETCHED.
         upto = len(tokens) if 100 * len(tokens) < percent * SMALL else int(np.searchsorted(tokens, SKETCHED))
-        again = shared.value(tokens[:upto])
-        if upto - again.sum() > may_miss:
-            return None
-        prefix = tokens[:may_miss + 1]
-        maybe = np.ones(len(prefix), bool)
-        maybe[:upto] = again[:len(prefix)]
-        return prefix[maybe] if maybe.any() else None
+        return upto - shared.value(tokens[:upto]).sum() <= _may_miss(len(tokens), percent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
             sets = shingle_sets(part, words_each)
-            probes = [candidates(s) if len(s) else None for s in sets]
             keys = [np.array([mixed(s).sum(), mixed(s + np.uint64(1)).sum(), len(s)], np.uint64).tobytes()[:20] if len(s) else None for s in sets]
-            found = [p is not None for p in probes]
             yield pa.RecordBatch.from_arrays([
                 part.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.binary()),
-                pa.array([s.view(np.int64) if f else None for s, f in zip(sets, found)], _LONGS),
-                pa.array([p.view(np.int64) if f else None for p, f in zip(probes, found)], _LONGS)],
-                names=["id", "n_shingles", "set_key", "tokens", "probes"])
-
-    sets = stored(texts.mapInArrow(run, "id long, n_shingles long, set_key binary, tokens array<long>, probes array<long>"), "shingle-sets")
-    single = stored(sets.where("probes IS NOT NULL").groupBy("set_key").agg(F.first("tokens").alias("tokens"), F.first("probes").alias("probes")),
-                    "distinct-sets")
-    homes = single.select("set_key", F.col("probes")[0].alias("home"))
+                pa.array([s.view(np.int64) if len(s) and may_link(s) else None for s in sets], _LONGS)],
+                names=["id", "n_shingles", "set_key", "tokens"])
+
+    sets = stored(texts.mapInArrow(run, "id long, n_shingles long, set_key binary, tokens array<long>"), "shingle-sets")
+    single = stored(sets.where("tokens IS NOT NULL").groupBy("set_key").agg(F.first("tokens").alias("tokens")), "distinct-sets")
+    probing = stored(_probes(single, percent), "probes")
+    homes = probing.select("set_key", F.col("probes")[0].alias("home"))
     links = stored(_similar_sets(_placed(homes, homes, single), percent), "near-links")
     # What the first groups have joined needs no more comparison; from here on a group is a component.
     roots = stored(connected_components(links).select(F.col("node").alias("set_key"), F.col("root").alias("home")), "first-components")
-    probes = single.select("set_key", "probes").join(roots, "set_key", "left").withColumn("home", F.coalesce("home", "set_key"))
-    probes = stored(probes, "probes")
+    probes = probing.join(roots, "set_key", "left").withColumn("home", F.coalesce("home", "set_key"))
+    probes = stored(probes, "rooted-probes")
     sizes = probes.groupBy("home").agg(F.count("*").alias("size"))
     probed = probes.join(sizes, "home").select("set_key", F.struct("size", "home").alias("own"), F.explode("probes").alias("token"))
     matrix = probed.select("token", F.col("own").alias("other")).distinct()

@@ -102,3 +102,50 @@ def repeated_items(frame: DataFrame, items: Callable[[pa.RecordBatch], np.ndarra
     for row in merged.toLocalIterator():
         by_page[row.page] = np.frombuffer(row.cells, np.uint8)
     return sketch
+
+
+#: Cells of item counts at most, a byte each.
+MOST_COUNTED = 1 << 25
+
+
+class ItemCounts:
+    """How often items occur, up to 255; never too low."""
+
+    def __init__(self, cells: int):
+        self.counts = np.zeros(cells, np.uint8)
+
+    def __call__(self, items: np.ndarray) -> np.ndarray:
+        return self.counts[_cells(items, 0, len(self.counts))]
+
+
+def item_counts(frame: DataFrame, column: str, expected: int) -> ItemCounts:
+    """Counts of all items (as longs) in the arrays of ``column``."""
+    cells = LEAST_CELLS
+    while cells < min(MOST_COUNTED, expected):
+        cells *= 2
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell, times = np.unique(_cells(batch.column(column).flatten().to_numpy().view(np.uint64), 0, cells), return_counts=True)
+            if len(cell):
+                page, first = np.unique(cell >> _PAGE, return_index=True)
+                packed = ((cell & ((1 << _PAGE) - 1)) | (np.minimum(times, 255) << _PAGE)).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([pa.array(page, pa.int64()), pa.array([x.tobytes() for x in np.split(packed, first[1:])], pa.binary())],
+                                                 names=["page", "cells"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for page, data in zip(batch.column("page").to_pylist(), batch.column("cells").to_pylist()):
+                packed = np.frombuffer(data, np.uint32)
+                cell = packed & np.uint32((1 << _PAGE) - 1)
+                sums = pages.setdefault(page, np.zeros(1 << _PAGE, np.uint8))
+                sums[cell] = np.minimum(sums[cell].astype(np.uint32) + (packed >> np.uint32(_PAGE)), 255)
+        for page, sums in pages.items():
+            yield pa.RecordBatch.from_arrays([pa.array([page], pa.int64()), pa.array([sums.tobytes()], pa.binary())], names=["page", "cells"])
+
+    schema = "page long, cells binary"
+    result = ItemCounts(cells)
+    for row in frame.select(column).mapInArrow(count, schema).repartition("page").mapInArrow(merge, schema).toLocalIterator():
+        result.counts[row.page << _PAGE:(row.page + 1) << _PAGE] = np.frombuffer(row.cells, np.uint8)
+    return result
