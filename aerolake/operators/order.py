@@ -28,7 +28,10 @@ def with_positions(df: DataFrame, order: list[Column], name: str = "position") -
     # per range partition that needs no sort.  Spark reuses the exchange for
     # the second branch; where reuse is switched off, the ranged rows are
     # checkpointed so both branches see the same partitions.
-    ranged = df.repartitionByRange(*order)
+    # The number of partitions is stated, as adaptive execution may merge
+    # those of an exchange without one, and differently for each branch.
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(partitions, *order)
     if df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() != "true":
         ranged = ranged.checkpoint(eager=True)
     ordered = ranged.sortWithinPartitions(*order).withColumn("_rid", F.monotonically_increasing_id())

@@ -14,6 +14,7 @@ in split byte ranges instead of whole files.
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
 
@@ -24,16 +25,22 @@ from pyspark.sql.types import StructType
 from aerolake.sources.landed import parse_csv_objects
 
 
+# Files land late, also by months.  Spark's file source skips files that are
+# older than the newest one by more than this, a week unless told otherwise.
+MAX_FILE_AGE = "36500d"
+
+
 def landed_objects_stream(spark: SparkSession, source: str, key_prefix: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of ``(object_key, modified_at, content)``, one row per file
     matching ``source`` (a folder or glob).  ``object_key`` is the file path
     from the last ``key_prefix`` on, as the objects are keyed in the store."""
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(source)
-    path = F.col("_metadata.file_path")
+    # The path is percent-encoded; a plus sign in it stands for itself.
+    path = F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
     key = F.regexp_extract(path, r".*/(" + re.escape(key_prefix) + r".*)$", 1)
     return files.select(
         key.alias("object_key"),
@@ -81,7 +88,8 @@ def stream_uniform_csv_to_parquet(spark: SparkSession, source: str, schema: Stru
     from aerolake.sources.files import CSV_READ_OPTIONS
 
     reader = (spark.readStream.schema(schema)
-              .options(**{**CSV_READ_OPTIONS, "multiLine": "false", "nullValue": "NA"}))
+              .options(**{**CSV_READ_OPTIONS, "multiLine": "false", "nullValue": "NA"})
+              .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.csv(source).withColumn("source_key", F.col("_metadata.file_path"))
@@ -91,32 +99,36 @@ def stream_uniform_csv_to_parquet(spark: SparkSession, source: str, schema: Stru
     return spark.read.schema(rows.schema).parquet(out_path)
 
 
-def _committed(spark: SparkSession, log_table: str, batch_id: int) -> bool:
-    return spark.table(log_table).where(F.col("batch_id") == batch_id).limit(1).count() > 0
+def _committed(spark: SparkSession, log_table: str, batch: str) -> bool:
+    return spark.table(log_table).where(F.col("load_batch") == batch).limit(1).count() > 0
 
 
-def make_table_loader(table: str, log_table: str, columns: list[str]):
+def make_table_loader(table: str, log_table: str, columns: list[str], checkpoint: str):
     """A ``foreachBatch`` function loading each micro-batch into ``table``
     idempotently.
 
     Each batch is written into its own ``load_batch`` partition with a
     partition overwrite, so a replayed batch replaces exactly what its
-    first attempt wrote; batch ids already recorded in ``log_table`` are
-    skipped outright.
+    first attempt wrote; batches already recorded in ``log_table`` are
+    skipped outright.  A batch is known by its stream's ``checkpoint`` and its
+    number, as every new checkpoint counts from zero again.
     """
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if _committed(spark, log_table, batch_id):
+        name = f"{stream}-{int(batch_id)}"
+        if _committed(spark, log_table, name):
             return
         view = f"batch_rows_{uuid.uuid4().hex[:12]}"
         batch.select(*columns).createOrReplaceTempView(view)
         try:
             # A static partition spec replaces exactly this batch's partition.
-            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_batch = {int(batch_id)}) "
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (load_batch = '{name}') "
                       f"SELECT {', '.join(f'`{c}`' for c in columns)} FROM {view}")
         finally:
             spark.catalog.dropTempView(view)
-        spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").insertInto(log_table)
+        spark.createDataFrame([(name,)], "load_batch string").write.mode("append").insertInto(log_table)
 
     return load
 
@@ -125,9 +137,9 @@ def prepare_load_tables(spark: SparkSession, table: str, log_table: str, schema:
     """Create the target table (partitioned by ``load_batch``) and its
     batch log unless they exist."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, load_batch BIGINT) "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}, load_batch STRING) "
               f"USING parquet PARTITIONED BY (load_batch)")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {log_table} (batch_id BIGINT) USING parquet")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {log_table} (load_batch STRING) USING parquet")
 
 
 def stream_table_load(spark: SparkSession, source: str, key_prefix: str, schema: StructType,
@@ -140,7 +152,7 @@ def stream_table_load(spark: SparkSession, source: str, key_prefix: str, schema:
     rows = parse_csv_objects(objects, schema, source_key="source_key")
     log_table = f"{table}_batches"
     prepare_load_tables(spark, table, log_table, rows.schema)
-    loader = make_table_loader(table, log_table, rows.columns)
+    loader = make_table_loader(table, log_table, rows.columns, checkpoint)
     query = (rows.writeStream.foreachBatch(loader).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     _run(query)

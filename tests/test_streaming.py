@@ -64,7 +64,7 @@ def test_table_load_is_replay_safe(spark, tmp_path_str):
         (1, "AA1", "0071234", 4, "landing/feedback/dt=1/a.csv")] * 2
     loader = landing_stream.make_table_loader(table, f"{table}_batches",
                                               ["feedback_id", "flight_number", "customer_id",
-                                               "rating", "source_key"])
+                                               "rating", "source_key"], os.path.join(tmp_path_str, "cp"))
     replayed = spark.createDataFrame([(9, "ZZ", "C", 1, "x")], "feedback_id bigint, flight_number "
                                      "string, customer_id string, rating int, source_key string")
     loader(replayed, 0)  # batch 0 was committed: skipped
