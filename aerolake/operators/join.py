@@ -3,8 +3,8 @@
 The aggregate side is computed first (one row per key, partially
 aggregated before its shuffle), then joined.  Spark's adaptive execution
 broadcasts it only when its measured size is under the broadcast
-threshold; otherwise both sides are shuffled on the key and skewed
-partitions are split (or, with skew splitting off, the join is salted).
+threshold; otherwise both sides are shuffled on the key and a salt, so that
+the rows of a hot key spread over several tasks.
 Keys match with ``=``, so a NULL key matches
 nothing, and text keys compare exactly (case and spaces matter).
 """
@@ -18,33 +18,24 @@ from aerolake.functions.scalar import row_hash
 from aerolake.operators.aggregate import group_count, group_mean
 
 
-# Salts used when adaptive skew-join splitting is switched off.
-FALLBACK_SALTS = 16
-
-
-def _salts(spark, salt_buckets: int | None) -> int:
-    if salt_buckets is not None:
-        return max(1, salt_buckets)
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true"
-    skew = spark.conf.get("spark.sql.adaptive.skewJoin.enabled", "true").lower() == "true"
-    return 1 if adaptive and skew else FALLBACK_SALTS
+# Tasks that share the rows of one key.
+SALTS = 16
 
 
 def attach(left: DataFrame, per_key: DataFrame, key: str, how: str = "left",
-           salt_buckets: int | None = None) -> DataFrame:
+           salt_buckets: int = SALTS) -> DataFrame:
     """Join ``per_key`` (unique in ``key``) onto ``left``; ``left``'s columns
     come first and keep their order.
 
-    A key holding a large share of ``left`` is split by adaptive execution
-    when the join shuffles.  Where that is switched off (or when
-    ``salt_buckets`` > 1 is asked for), the join is salted instead: each
-    ``left`` row gets a salt from a hash of its content (deterministic, so a
-    recomputed row keeps its salt) and ``per_key`` is repeated once per
-    salt, so a hot key is spread over ``salt_buckets`` tasks.
+    Adaptive execution does not split a hot key when one side is an
+    aggregate on that key, so the join is salted: each ``left`` row gets a
+    salt from a hash of its content (deterministic, so a recomputed row keeps
+    its salt) and ``per_key`` is repeated once per salt, which spreads a hot
+    key over ``salt_buckets`` tasks.
     """
     extra = [c for c in per_key.columns if c != key]
-    salts = _salts(left.sparkSession, salt_buckets)
-    if salts == 1:
+    salts = salt_buckets
+    if salts <= 1:
         return left.join(per_key, on=key, how=how).select(*left.columns, *extra)
     salt = F.pmod(row_hash(left), F.lit(salts))
     salted_left = left.withColumn("_salt", salt)
@@ -53,7 +44,7 @@ def attach(left: DataFrame, per_key: DataFrame, key: str, how: str = "left",
 
 
 def attach_group_mean(df: DataFrame, key: str, value: str, name: str,
-                      salt_buckets: int | None = None) -> DataFrame:
+                      salt_buckets: int = SALTS) -> DataFrame:
     """Each row of ``df`` with the mean of non-NULL ``value`` over all rows of
     ``df`` sharing its ``key`` (NULL for a NULL key).
 

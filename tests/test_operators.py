@@ -183,3 +183,21 @@ def test_positions_with_a_map_column(spark):
     got = with_positions(df, [F.col("a").asc()]).collect()
     assert sorted(r["position"] for r in got) == list(range(1, 41))
     assert [r["a"] for r in sorted(got, key=lambda r: r["position"])] == sorted(i % 4 for i in range(40))
+
+
+def test_a_hot_key_spreads_over_tasks(spark):
+    from aerolake.operators.join import attach_group_mean
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = spark.range(40_000).selectExpr("id", "IF(id % 2 = 0, 'hot', CAST(id AS STRING)) AS key")
+        joined = attach_group_mean(df, "key", "id", "avg")
+        rows = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count"), F.sum("count")).first()
+        assert rows[1] == 40_000 and rows[0] <= 40_000 / 5
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)
