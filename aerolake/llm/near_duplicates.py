@@ -1,11 +1,11 @@
 """Similarity join of documents on word shingles with a token-group matrix.
 
 Two documents link when the Jaccard similarity of their shingle sets reaches
-a limit.  Similar documents are put into one group, by the rarest shingle
-that they share with others, and compared there.  Sets that have linked make
-the groups of a second turn.  A group's token union, all shingles of its
-members, bounds how much any member can have in common with a query from
-outside: a query opens only groups that hold one of the shingles which it
+a limit.  Similar documents are put into one group, by a rare shingle that
+they share, and compared there.  In a second turn, sets that have linked make
+a group, and the others stay in theirs.  A group's token union, all shingles
+of its members, bounds how much any member can have in common with a query
+from outside: a query opens only groups that hold one of the shingles which it
 cannot all miss, and is compared one by one only if enough of it lies in the
 union.
 
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from aerolake.llm.components import connected_components
 from aerolake.llm.repeats import stored
@@ -31,7 +31,7 @@ from aerolake.sources.tables import read_table
 #: Shingles below this hash are in the sketch, and all shingles of sets smaller than SMALL.
 SKETCHED, SMALL = np.uint64((1 << 64) // 3), 100
 #: Sets of a group that are compared in one task.
-GROUP = 2000
+GROUP = 1000
 _LONGS = pa.list_(pa.int64())
 
 
@@ -130,40 +130,60 @@ def _may_miss(size: int, percent: int) -> int:
 def _probes(single: DataFrame, percent: int) -> DataFrame:
     """By set, the shingles that lead to others: of its rarest shingles, as
     many as a linked set may lack and one more, those that occur elsewhere.
-    Of two linked sets these have one in common.  Sets without any are left out."""
+    Of two linked sets these have one in common.  Sets without any are left out.
+
+    ``home`` is the rarest of them that is about as frequent as the most
+    frequent one.  A family of similar sets has few homes, also where some of
+    its sets share edits with a few others."""
     size = single.agg(F.sum(F.size("tokens"))).first()[0] or 0
     shared = single.sparkSession.sparkContext.broadcast(item_counts(single, "tokens", size))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            probes = []
+            probes, homes = [], []
             for row in batch.column("tokens"):
                 tokens = row.values.to_numpy()
-                times = shared.value(tokens.view(np.uint64))
+                times = shared.value(tokens.view(np.uint64)).astype(np.int64)
                 rarest = np.lexsort((tokens, times))[:_may_miss(len(tokens), percent) + 1]
-                probes.append(tokens[rarest[times[rarest] > 1]])
-            found = pa.array([len(p) > 0 for p in probes], pa.bool_())
-            yield pa.RecordBatch.from_arrays([batch.column("set_key"), pa.array(probes, _LONGS)], names=["set_key", "probes"]).filter(found)
+                rarest = rarest[times[rarest] > 1]
+                probes.append(tokens[rarest])
+                homes.append(tokens[rarest[np.argmax(2 * times[rarest] >= times[rarest[-1]])]] if len(rarest) else None)
+            columns = [batch.column("set_key"), pa.array(homes, pa.int64()), pa.array(probes, _LONGS)]
+            yield pa.RecordBatch.from_arrays(columns, names=["set_key", "home", "probes"]).filter(columns[1].is_valid())
 
-    return single.mapInArrow(run, "set_key binary, probes array<long>")
+    return single.mapInArrow(run, "set_key binary, home long, probes array<long>")
 
 
-def _placed(members: DataFrame, queries: DataFrame, single: DataFrame) -> DataFrame:
-    """Sets with their shingles, by the group in which they are compared.
+def _share(count: str) -> Column:
+    """The one of ``count`` parts that a set belongs to."""
+    return F.pmod(F.xxhash64("set_key"), count).cast("int")
 
-    ``members`` (set_key, home) of a large group are dealt into several of
-    bounded size.  The ``queries`` (set_key, home) come to all of them; if
-    the members are the queries themselves, only their smallest set does, as
-    it joins near copies of it from all parts.
-    """
-    among = members is queries
-    sizes = stored(members.groupBy("home").agg(
-        F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.min("set_key").alias("leader")), "group-sizes")
-    dealt = members.join(sizes, "home").select("set_key", "home", F.pmod(F.xxhash64("set_key"), "parts").cast("int").alias("part"))
-    calls = sizes.where("parts > 1").select(F.col("leader").alias("set_key"), "home", "parts") if among else queries.join(sizes.drop("leader"), "home")
-    calls = calls.select("set_key", "home", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    placed = dealt.unionByName(calls).distinct().select("set_key", F.xxhash64("home", "part").alias("group"))
-    return placed.join(single.select("set_key", "tokens"), "set_key")
+
+def _every(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+
+def _dealt(homes: DataFrame) -> DataFrame:
+    """Sets (set_key, home) by the ``group`` in which they are compared: their
+    home, or a part of it of bounded size.  The smallest set of a home comes
+    to all parts, as it joins near copies of it from each; there it is a guest."""
+    sizes = stored(homes.groupBy("home").agg(
+        F.ceil(F.count("*") / GROUP).cast("int").alias("parts"), F.min("set_key").alias("leader")), "home-sizes")
+    members = homes.join(sizes, "home").select("set_key", "home", _share("parts").alias("part"), F.lit(False).alias("guest"))
+    leaders = sizes.where("parts > 1").select(F.col("leader").alias("set_key"), "home", "parts", _every("parts").alias("part"))
+    leaders = leaders.where(F.col("part") != _share("parts")).select("set_key", "home", "part", F.lit(True).alias("guest"))
+    return stored(members.unionByName(leaders).select("set_key", F.xxhash64("home", "part").alias("group"), "guest"), "groups")
+
+
+def _opened(members: DataFrame, visits: DataFrame) -> DataFrame:
+    """Sets by the ``group`` in which visitors (set_key, home) meet the members
+    of a home.  Both sides are dealt into parts of bounded size, and each part
+    of one meets each of the other."""
+    parts_of = lambda frame, name: frame.groupBy("home").agg(F.ceil(F.count("*") / GROUP).cast("int").alias(name))
+    sizes = stored(parts_of(members, "parts").join(parts_of(visits, "calls"), "home"), "home-sizes")
+    hosts = members.join(sizes, "home").select("set_key", "home", _share("parts").alias("part"), _every("calls").alias("call"))
+    guests = visits.join(sizes, "home").select("set_key", "home", _every("parts").alias("part"), _share("calls").alias("call"))
+    return hosts.unionByName(guests).select("set_key", F.xxhash64("home", "part", "call").alias("group"))
 
 
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -198,18 +218,20 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
     sets = stored(texts.mapInArrow(run, "id long, n_shingles long, set_key binary, tokens array<long>"), "shingle-sets")
     single = stored(sets.where("tokens IS NOT NULL").groupBy("set_key").agg(F.first("tokens").alias("tokens")), "distinct-sets")
     probing = stored(_probes(single, percent), "probes")
-    homes = probing.select("set_key", F.col("probes")[0].alias("home"))
-    links = stored(_similar_sets(_placed(homes, homes, single), percent), "near-links")
-    # What the first groups have joined needs no more comparison; from here on a group is a component.
-    roots = stored(connected_components(links).select(F.col("node").alias("set_key"), F.col("root").alias("home")), "first-components")
-    probes = probing.join(roots, "set_key", "left").withColumn("home", F.coalesce("home", "set_key"))
-    probes = stored(probes, "rooted-probes")
-    sizes = probes.groupBy("home").agg(F.count("*").alias("size"))
+    groups = _dealt(probing.select("set_key", "home"))
+    tokens = single.select("set_key", "tokens")
+    links = stored(_similar_sets(groups.join(tokens, "set_key"), percent), "near-links")
+    # Sets that have been joined need no more comparison, nor do the others of a group: these are the homes from here on.
+    roots = stored(connected_components(links).select(F.col("node").alias("set_key"), "root"), "first-components")
+    roots = roots.unionByName(roots.select(F.col("root").alias("set_key"), "root").distinct())
+    group = F.col("group").cast("string").cast("binary")
+    probes = stored(probing.drop("home").join(groups.where("NOT guest"), "set_key").join(roots, "set_key", "left").select(
+        "set_key", "probes", F.coalesce("root", group).alias("home")), "rooted-probes")
+    sizes = stored(probes.groupBy("home").agg(F.count("*").alias("size")), "home-sizes")
     probed = probes.join(sizes, "home").select("set_key", F.struct("size", "home").alias("own"), F.explode("probes").alias("token"))
     matrix = probed.select("token", F.col("own").alias("other")).distinct()
     visits = stored(probed.join(matrix, "token").where("own < other").select("set_key", F.col("other.home").alias("home")).distinct(), "visits")
-    visited = probes.select("set_key", "home").join(visits.select("home").distinct(), "home", "left_semi")
-    more = _similar_sets(_placed(visited, visits, single), percent)
+    more = _similar_sets(_opened(probes.select("set_key", "home"), visits).join(tokens, "set_key"), percent)
     roots = connected_components(links.unionByName(more))
     members = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("least"))
     rooted = members.join(roots, members.set_key == roots.node, "left").select(

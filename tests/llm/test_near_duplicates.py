@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+import aerolake.llm.near_duplicates as near_duplicates_module
 from aerolake.llm.components import connected_components
 from aerolake.llm.near_duplicates import near_duplicates
 
@@ -62,6 +63,21 @@ def test_equals_all_pairs(spark, seed, words_each, percent):
     assert [got[i] for i in range(len(texts))] == plain(texts, words_each, percent)
 
 
+def test_large_groups_are_dealt_into_parts(spark, monkeypatch):
+    """A made-up family of texts on both sides of the limit, in parts of three sets."""
+    monkeypatch.setattr(near_duplicates_module, "GROUP", 3)
+    choice = random.Random(5)
+    base = ["".join(choice.choices("abcdefgh", k=5)) for _ in range(200)]
+    texts = []
+    for i in range(40):
+        edited = list(base)
+        for k in range(choice.randint(1, 5)):
+            edited[choice.randrange(200)] = f"edit{i}-{k}"
+        texts.append(" ".join(edited))
+    got = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 85).collect()
+    assert [(r.n_shingles, r.component_id) for r in sorted(got)] == plain(texts, 4, 85)
+
+
 def test_odd_ids_and_empty_table(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (None, "")], "doc_id long, text string")
     got = near_duplicates(docs).collect()
