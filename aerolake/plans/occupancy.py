@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from aerolake import session
 from aerolake.functions.scalar import fill_missing, ratio_percent, round_half_up
 from aerolake.operators.aggregate import group_count
+from aerolake.catalog.sql import insert_by_name
 from aerolake.operators.join import attach
 from aerolake.sinks.writers import append_table, count_written, overwrite_table
 from aerolake.sources.tables import read_table
@@ -105,6 +106,30 @@ def run_occupancy_booked(spark: SparkSession, data_dir: str, database: str | Non
     return spark.table(f"{database}.{table}")
 
 
+FLIGHTS_ANALYSIS_DDL = """
+CREATE TABLE IF NOT EXISTS {name} (
+  flight_number VARCHAR(10), departure_city VARCHAR(50), arrival_city VARCHAR(50),
+  capacity INT, passenger_count INT, occupancy_rate DOUBLE
+) USING parquet
+"""
+
+
+def load_flights_analysis(spark: SparkSession, flights: DataFrame, passengers: DataFrame, table: str) -> None:
+    """Append the ``occupancy_booked`` rows to the declared ``table``, created
+    if absent.  A value that does not fit its column fails the whole load."""
+    spark.sql(FLIGHTS_ANALYSIS_DDL.format(name=table))
+    insert_by_name(spark, table, occupancy_booked(flights, passengers).select(
+        "flight_number", F.col("origin").alias("departure_city"), F.col("destination").alias("arrival_city"),
+        "capacity", "passenger_count", "occupancy_rate"))
+
+
+def run_flights_analysis_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared table after one load into a fresh database."""
+    table = f"{session.fresh_database(spark, 'analysis')}.flights_analysis"
+    load_flights_analysis(spark, read_table(spark, data_dir, "flights"), read_table(spark, data_dir, "passengers"), table)
+    return spark.table(table)
+
+
 def run_load_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row, ``rows_inserted``: the rows one ``occupancy_booked`` load
     appended."""
@@ -138,6 +163,13 @@ SELECT f.flight_number, f.origin, f.destination, f.date,
 FROM flights f LEFT JOIN bookings b ON f.flight_number = b.flight_number
 """
 
+FLIGHTS_ANALYSIS_SQL = """
+SELECT f.flight_number, f.origin AS departure_city, f.destination AS arrival_city, f.capacity, CAST(p.n AS INT) AS passenger_count,
+       CASE WHEN f.capacity IS NULL THEN 0.0::DOUBLE WHEN f.capacity = 0 THEN 'Infinity'::DOUBLE
+            ELSE p.n::DOUBLE / f.capacity::DOUBLE * 100 END AS occupancy_rate
+FROM flights f JOIN (SELECT flight_number, count(*) AS n FROM passengers GROUP BY 1) p ON f.flight_number = p.flight_number
+"""
+
 OCCUPANCY_BOOKED_SQL = """
 WITH bookings AS (
   SELECT flight_number, count(*) AS n FROM passengers

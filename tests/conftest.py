@@ -12,7 +12,8 @@ import pytest
 from aerolake.session import build_session
 
 TABLES = ["flights", "passengers", "flight_delays", "feedback", "departures", "landing_files",
-          "input_manifest", "products", "product_changes", "column_snapshots"]
+          "input_manifest", "products", "product_changes", "column_snapshots",
+          "operated_flights", "feedback_flights", "item_files"]
 
 
 def data_root() -> str:
