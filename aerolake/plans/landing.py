@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from aerolake import schemas, session
 from aerolake.sources.landed import (
     header_names, object_inventory, objects_modified_after, parse_csv_objects,
-    parse_csv_objects_chunked, parse_json_array_objects, records, select_objects,
+    parse_json_array_objects, records, select_objects,
 )
 from aerolake.sources.tables import read_table
 
@@ -119,18 +119,14 @@ def ingest_accounting(landing: DataFrame) -> DataFrame:
 
 
 def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str,
-                         spread_records: int | None = 100_000,
-                         chunk_chars: int | None = None) -> DataFrame:
+                         spread_records: int | None = 100_000) -> DataFrame:
     """Ingest every landed object by kind into typed Parquet tables under
     ``out_dir/<kind>`` and quarantine the keys of rejected objects under
     ``out_dir/quarantine``.  Returns the per-object accounting.
 
     CSV records are rebalanced in blocks of ``spread_records`` before they
     are typed and written, so one very large object is spread over many
-    tasks and the typed tables get evenly sized files.  With
-    ``chunk_chars`` the CSV objects are cut into chunks of that many
-    characters that are split into records by different tasks too (see
-    :func:`aerolake.sources.landed.parse_csv_objects_chunked`).
+    tasks and the typed tables get evenly sized files.
     """
     checked = with_ingest_status(landing)
 
@@ -139,14 +135,8 @@ def landing_typed_ingest(spark: SparkSession, landing: DataFrame, out_dir: str,
         # its record split are evaluated only for objects of this kind.
         return checked.where(F.col("kind") == kind).where(F.col("status") == "loaded")
 
-    for kind, schema in CSV_KINDS.items():
-        if chunk_chars:
-            typed_rows = parse_csv_objects_chunked(
-                select_objects(loaded(kind), f"{PREFIX}{kind}/", ".csv"), schema, chunk_chars,
-                source_key="source_key")
-        else:
-            typed_rows = landed_csv(loaded(kind), kind, source_key="source_key",
-                                    spread_records=spread_records)
+    for kind in CSV_KINDS:
+        typed_rows = landed_csv(loaded(kind), kind, source_key="source_key", spread_records=spread_records)
         typed_rows.write.parquet(f"{out_dir}/{kind}")
     for kind, schema in JSON_KINDS.items():
         (parse_json_array_objects(loaded(kind), schema, source_key="source_key")

@@ -7,7 +7,7 @@ from aerolake.sources.files import (
     select_from_files,
 )
 from aerolake.sources.landed import (
-    object_inventory, objects_modified_after, parse_csv_objects, parse_csv_objects_chunked,
+    object_inventory, objects_modified_after, parse_csv_objects,
     parse_json_array_objects, select_objects,
 )
 
@@ -17,5 +17,5 @@ __all__ = [
     "read_csv_dialect_by_name", "read_json", "read_json_array", "read_modified_after",
     "read_orc", "read_parquet", "read_partitioned", "select_from_files",
     "object_inventory", "objects_modified_after", "parse_csv_objects",
-    "parse_csv_objects_chunked", "parse_json_array_objects", "select_objects",
+    "parse_json_array_objects", "select_objects",
 ]

@@ -43,17 +43,17 @@ def _restore_empty_strings(df: DataFrame) -> DataFrame:
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType,
-             **options: str) -> DataFrame:
+             multi_line: bool = True, **options: str) -> DataFrame:
     """Read CSV files that carry a header row, with a declared schema.
 
     ``enforceSchema`` is off, so a file whose header names differ from the
     schema fails the read instead of silently shifting values between
-    columns.  Quoted values may span lines (``multiLine``); such files are
-    read whole by one task each, so keep single files moderate in size or
-    use :func:`read_csv_dialect` for line-delimited files.  An unquoted
+    columns.  Quoted values may span lines with ``multi_line``; then each
+    file is read whole by one task.  Without it, large files are split over
+    tasks, which suits tables without free text.  An unquoted
     empty field is NULL; a quoted empty field is an empty string.
     """
-    opts = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, **options}
+    opts = {**CSV_READ_OPTIONS, "emptyValue": _EMPTY_MARK, "multiLine": str(multi_line).lower(), **options}
     return _restore_empty_strings(spark.read.options(**opts).schema(schema).csv(path))
 
 

@@ -150,3 +150,21 @@ def test_select_with_alias_and_quoted_names(spark, small_dir):
     assert got.count() == expected.count()
     assert spark.conf.get("spark.sql.ansi.doubleQuotedIdentifiers") == "false"
     assert "GreaterThan(distance_km,30" in got._jdf.queryExecution().executedPlan().toString()
+
+
+def test_large_file_without_free_text_is_read_by_several_tasks(spark, small_dir, tmp_path_str):
+    from aerolake.schemas import DEPARTURES
+    from aerolake.sinks.writers import write_csv
+    from aerolake.sources.files import read_csv
+    from aerolake.sources.tables import read_table
+
+    departures = read_table(spark, small_dir, "departures")
+    write_csv(departures.coalesce(1), f"{tmp_path_str}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        split = read_csv(spark, f"{tmp_path_str}/csv", DEPARTURES, multi_line=False)
+        assert split.rdd.getNumPartitions() > 1
+        assert sorted(map(str, split.collect())) == sorted(map(str, departures.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

@@ -143,28 +143,3 @@ def test_puts_match_plain_python(spark, changes):
     got = {(r["product_id"], r["category"]): (r["name"], r["stock"], r["updated_at"]) for r in state.collect()}
     assert got == expected
     assert rejected.count() == sum(1 for p in puts if p[1] is None)
-
-
-@SETTINGS
-@given(st.lists(st.tuples(st.integers(0, 10 ** 6), NAMES, st.one_of(st.none(), st.integers(0, 999))),
-                min_size=0, max_size=25),
-       st.permutations(["passenger_id", "flight_number", "name", "nationality", "fare"]),
-       st.sampled_from(["\n", "\r\n"]), st.integers(0, 40))
-def test_chunked_parse_equals_whole_object_parse(spark, rows, header, line_end, extra):
-    from aerolake.sources.landed import parse_csv_objects_chunked
-
-    buf = io.StringIO()
-    writer = csv.writer(buf, lineterminator=line_end)
-    writer.writerow(header)
-    for pid, name, fare in rows:
-        record = {"passenger_id": pid, "flight_number": "AA1", "name": name, "nationality": "ESP",
-                  "fare": "" if fare is None else fare}
-        writer.writerow([record[c] for c in header])
-    content = buf.getvalue()
-    longest = max(len(line) for line in content.replace("\r\n", "\n").split("\n")) + 2 * len(line_end)
-    longest = max(longest, max(len(r) for r in csv.reader(io.StringIO(content, newline="")) if r) * 3)
-    objects = spark.createDataFrame([("landing/passengers/x.csv", None, content),
-                                     ("landing/passengers/y.csv", None, "")], schemas.LANDING_FILES)
-    whole = sorted(tuple(r) for r in parse_csv_objects(objects, schemas.LANDED_PASSENGERS).collect())
-    chunked = parse_csv_objects_chunked(objects, schemas.LANDED_PASSENGERS, longest + extra)
-    assert sorted(tuple(r) for r in chunked.collect()) == whole
