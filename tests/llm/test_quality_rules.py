@@ -69,3 +69,11 @@ def test_empty_table_and_clashing_columns(corpus):
     scored = score_documents(corpus.limit(0))
     assert scored.count() == 0
     assert scored.columns == ["doc_id", "text", "lang", *MEASURES.names]
+
+
+def test_a_junk_source_with_most_of_a_language_does_not_set_its_reference(spark):
+    # Made-up junk: one source of different shouted texts, and many copies of one of them.
+    junk = [(1000 + i, " ".join(w.upper() + "!!" for w in varied(1000 + i).split()), "es", "junk") for i in range(150)]
+    good = [(i, varied(i), "es", f"site{i % 6}") for i in range(60)]
+    docs = spark.createDataFrame(good + junk + junk[:1] * 200, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in keep_documents(docs).collect()} == set(range(60))
