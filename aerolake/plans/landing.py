@@ -43,9 +43,10 @@ def landed_csv(landing: DataFrame, kind: str, source_key: str | None = None,
 
 
 def crlf_objects(landing: DataFrame, kind: str) -> DataFrame:
-    """``landing/<kind>/...csv`` objects whose lines end in CRLF."""
+    """``landing/<kind>/...csv`` objects whose lines end in CRLF: the first
+    line break outside quotes is one."""
     objects = select_objects(landing, f"{PREFIX}{kind}/", ".csv")
-    return objects.where(F.col("content").contains("\r\n"))
+    return objects.where(F.col("content").rlike(r'\A(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))*+\r\n'))
 
 
 def landed_products(landing: DataFrame) -> DataFrame:
@@ -162,9 +163,10 @@ def run_csv_multi_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_csv_dialect_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of the landed CRLF passenger CSV objects."""
+    """Typed rows of the landed CRLF passenger CSV objects, the records of
+    large ones spread over tasks."""
     objects = crlf_objects(read_table(spark, data_dir, "landing_files"), "passengers")
-    return parse_csv_objects(objects, schemas.LANDED_PASSENGERS, header=True, line_sep="\r\n")
+    return parse_csv_objects(objects, schemas.LANDED_PASSENGERS, header=True, line_sep="\r\n", spread_records=100_000)
 
 
 def run_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

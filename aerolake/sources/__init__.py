@@ -2,7 +2,7 @@
 
 from aerolake.sources.tables import read_table
 from aerolake.sources.files import (
-    inventory_files, read_csv, read_csv_by_header, read_csv_dialect, read_csv_dialect_by_name,
+    inventory_files, read_csv, read_csv_by_header, read_csv_dialect,
     read_json, read_json_array, read_modified_after, read_orc, read_parquet, read_partitioned,
     select_from_files,
 )
@@ -14,7 +14,7 @@ from aerolake.sources.landed import (
 __all__ = [
     "read_table",
     "inventory_files", "read_csv", "read_csv_by_header", "read_csv_dialect",
-    "read_csv_dialect_by_name", "read_json", "read_json_array", "read_modified_after",
+    "read_json", "read_json_array", "read_modified_after",
     "read_orc", "read_parquet", "read_partitioned", "select_from_files",
     "object_inventory", "objects_modified_after", "parse_csv_objects",
     "parse_json_array_objects", "select_objects",

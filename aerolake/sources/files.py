@@ -129,52 +129,6 @@ def select_from_files(spark: SparkSession, path: str, fmt: str, where: str,
     return df.select(*columns) if columns else df
 
 
-# Header tables up to this many files are broadcast to the tasks reading the
-# data; beyond it the header join shuffles.  One row per file (its path and
-# header line, a few hundred bytes), so the size is bounded by the file
-# count, which the listing gives before any read: about 10 MB at the limit.
-MAX_BROADCAST_HEADER_FILES = 20_000
-
-
-def read_csv_dialect_by_name(spark: SparkSession, path: str | list[str], schema: StructType,
-                             line_sep: str = "\r\n") -> DataFrame:
-    """Read line-delimited CSV as splittable byte ranges, finding each
-    column by its name in the header of its own file.
-
-    Files may list the columns in different orders and hold any number of
-    columns.  Records are read as text lines split on ``line_sep`` (a line
-    break inside a quoted value must differ from it), in byte ranges of
-    ``spark.sql.files.maxPartitionBytes``; fields are split and unquoted
-    with the rules of :mod:`aerolake.sources.landed` (an unquoted empty
-    field or ``NA`` is NULL, other values keep their spaces).  The files are
-    read twice, both times split across tasks: the first read keeps only
-    each file's first record (its header), one small row per file; the
-    second looks every record's values up through the header of its file.
-    """
-    from aerolake.sources.landed import field_values, header_names, typed
-
-    lines = spark.read.text(path, lineSep=line_sep)
-    tagged = lines.where(F.col("value") != "").select(
-        F.col("value").alias("_line"),
-        F.col("_metadata.file_path").alias("_file"),
-        (F.col("_metadata.file_block_start") == 0).alias("_first_split"),
-        F.monotonically_increasing_id().alias("_rid"))
-    # Within a task lines keep file order, so a file's header is the line
-    # with the smallest id among the lines of its first split.
-    headers = (tagged.where("_first_split").groupBy("_file")
-               .agg(F.min_by("_line", "_rid").alias("_hdr_line"), F.min("_rid").alias("_hdr_rid")))
-    if len(lines.inputFiles()) <= MAX_BROADCAST_HEADER_FILES:
-        headers = F.broadcast(headers)
-    data = (tagged.join(headers, on="_file", how="inner").where(F.col("_rid") != F.col("_hdr_rid"))
-            .select(header_names(F.col("_hdr_line")).alias("_hdr"),
-                    field_values(F.col("_line")).alias("_f")))
-    cols = []
-    for field in schema.fields:
-        pos = F.array_position("_hdr", F.lit(field.name)).cast("int")
-        cols.append(typed(F.when(pos > 0, F.try_element_at("_f", pos)), field.dataType).alias(field.name))
-    return data.select(*cols)
-
-
 def read_parquet(spark: SparkSession, path: str | list[str],
                  schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder; predicates and projections applied to

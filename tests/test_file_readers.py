@@ -97,7 +97,7 @@ def test_select_from_files(spark, small_dir, tmp_path_str, fmt):
     assert sorted(got.collect()) == sorted(expected.collect())
 
 
-def test_dialect_by_name_splits_files_and_maps_columns(spark, tmp_path_str):
+def test_crlf_files_map_columns_by_header(spark, tmp_path_str):
     a = [HDR] + [f"{i},AA{i % 7},\"Name, {i}\nline\",NA,{i}" for i in range(2000)]
     b = ["fare,name,passenger_id,nationality,flight_number"] + \
         [f",\" pad \",{10_000 + i},\"\",BB" for i in range(1500)]
@@ -107,7 +107,7 @@ def test_dialect_by_name_splits_files_and_maps_columns(spark, tmp_path_str):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     try:
         spark.conf.set("spark.sql.files.maxPartitionBytes", str(8 * 1024))
-        df = files.read_csv_dialect_by_name(spark, tmp_path_str, schemas.LANDED_PASSENGERS)
+        df = files.read_csv_by_header(spark, tmp_path_str, schemas.LANDED_PASSENGERS, line_sep="\r\n")
         rows = sorted(tuple(r) for r in df.collect())
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
@@ -116,19 +116,19 @@ def test_dialect_by_name_splits_files_and_maps_columns(spark, tmp_path_str):
     assert (10_003, "BB", " pad ", "", None) in rows
 
 
-def test_dialect_by_name_with_an_unnamed_column(spark, tmp_path_str):
+def test_crlf_file_with_an_unnamed_column(spark, tmp_path_str):
     write(f"{tmp_path_str}/a.csv", "passenger_id,,name\r\n1,x,Ana\r\n")
-    rows = [tuple(r) for r in files.read_csv_dialect_by_name(
-        spark, tmp_path_str, schemas.LANDED_PASSENGERS).collect()]
+    rows = [tuple(r) for r in files.read_csv_by_header(
+        spark, tmp_path_str, schemas.LANDED_PASSENGERS, line_sep="\r\n").collect()]
     assert rows == [(1, None, "Ana", None, None)]
 
 
-def test_dialect_by_name_reads_wide_files(spark, tmp_path_str):
+def test_wide_crlf_file(spark, tmp_path_str):
     extra = [f"x{i}" for i in range(100)]
     header = ",".join(extra + ["fare", "passenger_id"])
     write(f"{tmp_path_str}/w.csv", header + "\r\n" + ",".join(["v"] * 100 + ["7", "42"]) + "\r\n")
-    rows = [tuple(r) for r in files.read_csv_dialect_by_name(
-        spark, tmp_path_str, schemas.LANDED_PASSENGERS).collect()]
+    rows = [tuple(r) for r in files.read_csv_by_header(
+        spark, tmp_path_str, schemas.LANDED_PASSENGERS, line_sep="\r\n").collect()]
     assert rows == [(42, None, None, None, 7)]
 
 
