@@ -77,3 +77,15 @@ def test_a_junk_source_with_most_of_a_language_does_not_set_its_reference(spark)
     good = [(i, varied(i), "es", f"site{i % 6}") for i in range(60)]
     docs = spark.createDataFrame(good + junk + junk[:1] * 200, "doc_id long, text string, lang string, source string")
     assert {r.doc_id for r in keep_documents(docs).collect()} == set(range(60))
+
+
+def test_small_and_unknown_languages_are_not_measured_against_others(spark):
+    choice = random.Random(1)
+    russian = "корабль вышел из гавани утром и команда была готова к плаванию вместе с приливом".split()
+    texts = [" ".join("".join(choice.sample(w, len(w))) if i % 2 else w for i, w in enumerate(choice.choices(russian, k=200))) for _ in range(25)]
+    latin = [(i, varied(i, 6000), "en", "x") for i in range(60)]
+    rare = [(100, texts[0], "ru", "x"), (101, texts[1], None, "x"), (102, texts[2], "", "x")]
+    own = [(200 + i, t, "bg", "x") for i, t in enumerate(texts)]
+    scored = score_documents(spark.createDataFrame(latin + rare + own, SCHEMA)).where("doc_id >= 100").collect()
+    assert len(scored) == 28 and all(r.kept for r in scored)
+    assert all((r.class_distance > 0) == (r.doc_id >= 200) for r in scored)
