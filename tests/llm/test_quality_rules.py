@@ -89,3 +89,12 @@ def test_small_and_unknown_languages_are_not_measured_against_others(spark):
     scored = score_documents(spark.createDataFrame(latin + rare + own, SCHEMA)).where("doc_id >= 100").collect()
     assert len(scored) == 28 and all(r.kept for r in scored)
     assert all((r.class_distance > 0) == (r.doc_id >= 200) for r in scored)
+
+
+def test_distances_do_not_depend_on_how_rows_are_split(spark):
+    # Each text repeats a word that is common in its task only, when rows are split by that word.
+    rows = [(i, f"{varied(i)} " + f"word{i % 8} and " * 4, "en", str(i % 8)) for i in range(64)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    one, many = ({r.doc_id: r.word_distance for r in score_documents(d).collect()}
+                 for d in (docs.coalesce(1), docs.repartitionByRange(8, "kept")))
+    assert one == pytest.approx(many, abs=1e-12)
