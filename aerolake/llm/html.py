@@ -7,7 +7,8 @@ half to the next container and less further up.  A container's points are
 discounted by its link density, the share of its text that is link text.  The
 best container is kept, with those siblings that score well themselves, read
 like running text, or are headings.  Menus, forms, adverts and the like are
-cut out before, by element or by the words of their class and id.
+cut out before, by element or by the words of their class and id, unless
+the main text is in them.
 """
 
 from __future__ import annotations
@@ -48,33 +49,76 @@ _APART = re.compile(
     r"overlay|newsletter|subscribe|subscription|signup|login|paywall|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|sidebar|side-bar|"
     r"widgets?|related|recommended|recirc|popular|trending|share|sharing|social|comments?|comment-list|disqus|replies|reply|respond|reactions|"
     r"masthead|site-header|page-header|header|footer|complementary|contentinfo|search|toolbar|tags|hidden|skip-link)(?=$|[\s_-])", re.IGNORECASE)
+#: Of these, words that mark answers of readers, which can be articles themselves.
+_ANSWERS = re.compile(r"(?:^|[\s_-])(?:comments?|comment-list|disqus|replies|reply|respond|reactions)(?=$|[\s_-])", re.IGNORECASE)
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _ENDS_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in RAW}
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "apart", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "children", "apart", "names", "points", "chars", "link_chars")
 
     def __init__(self, name: str, parent: Node | None, apart: bool = False):
         self.name, self.parent, self.apart = name, parent, apart
+        self.names = ""
         self.children: list[Node | str] = []
         self.points, self.chars, self.link_chars = 0.0, 0, 0
 
 
-def _marked(name: str, attributes: str) -> bool:
-    """True if an element or its names say that it isn't main text."""
+def _marked(name: str, attributes: str) -> tuple[bool, str]:
+    """Whether an element says that it isn't main text, and its names if only they say so."""
     if name in APART:
-        return True
+        return True, ""
     if not attributes or name in ("html", "body"):
-        return False
+        return False, ""
+    names = []
     for kind, *values in _NAMES.findall(attributes):
         value = "".join(values)
         if kind.lower() == "hidden" or kind.lower() == "aria-hidden" and value.lower() == "true":
-            return True
+            return True, ""
         if kind.lower() in ("class", "id", "role") and _APART.search(value):
-            return True
-    return False
+            names.append(value)
+    return bool(names), " ".join(names)
+
+
+def _keep_main(root: Node) -> None:
+    """Take back the marks that elements have by their names only, where the
+    main text is in them: an article or main, or most of the paragraph text.
+    Inside an article only the latter counts, as articles there are answers
+    or links to others."""
+    nodes, stack = [], [(root, False, None, 0, False)]
+    clear = 0
+    while stack:
+        node, in_p, article, mains, marked = stack.pop()
+        nodes.append((node, in_p := node.name == "p" or in_p and node.name not in BLOCK, article, mains))
+        marked = marked or bool(_ANSWERS.search(node.names))
+        if node.name in MAIN and not marked:
+            mains, clear = mains + 1, clear + 1
+        below = node if node.name == "article" else article
+        stack.extend((c, in_p, below, mains, marked) for c in node.children if isinstance(c, Node) and (c.names or not c.apart))
+    if not any(node.names for node, *_ in nodes):
+        return
+    read: dict[Node, int] = {}
+    holds: set[Node] = set()
+    for node, in_p, *_ in reversed(nodes):
+        read[node] = read.get(node, 0) + (sum(len(c.strip()) for c in node.children if isinstance(c, str)) if in_p else 0)
+        if node.name in MAIN:
+            holds.add(node)
+        if node.parent is not None:
+            read[node.parent] = read.get(node.parent, 0) + read[node]
+            if node in holds:
+                holds.add(node.parent)
+    for node, _, article, mains in nodes:
+        if node.names:
+            elsewhere = clear > mains
+            most = 2 * read[node] > read[article or root]
+            if article is not None:
+                node.apart = not most
+            elif node in holds:
+                node.apart = elsewhere and bool(_ANSWERS.search(node.names))
+            else:
+                node.apart = elsewhere or not most
 
 
 def parse(page: str) -> Node:
@@ -119,9 +163,15 @@ def parse(page: str) -> Node:
                 above = above.parent
         if name == "html" or name == "body" and any(isinstance(c, Node) and c.name == "body" for c in root.children):
             continue
-        child = Node(name, node, _marked(name, attributes) or name == "header" and not _inside_main(node))
+        apart, names = _marked(name, attributes)
+        child = Node(name, node, apart)
+        if name == "header" and not _inside_main(node):
+            child.apart = True
+        else:
+            child.names = names
         node.children.append(child)
         node = child
+    _keep_main(root)
     return root
 
 

@@ -25,6 +25,17 @@ def test_main_text(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("page, expected", [
+    (f'{CLUTTER}<div class="content has-sidebar"><p>{LONG}</p><p>{LONG} B</p><p>{LONG} C</p><p>{LONG} D</p></div><div class="related"><p>Other</p></div>',
+     "\n".join([LONG, f"{LONG} B", f"{LONG} C", f"{LONG} D"])),
+    (f'{CLUTTER}<article class="post category-social"><h1>T</h1><p>{LONG}</p></article>{AFTER}', f"T\n{LONG}"),
+    (f'<div class="page no-banner"><main><p>{LONG}</p></main></div>{AFTER}', LONG),
+    (f'<article><p>{LONG}</p><p>{LONG}</p><div class="comments"><article class="comment"><p>{LONG}</p></article></div></article>', f"{LONG}\n{LONG}"),
+])
+def test_names_do_not_cut_the_main_text(page, expected):
+    assert main_text(page) == expected
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + f"<p>{LONG}") == LONG
     assert main_text("<article>" + f"<p>{LONG}</p>" * 5000) == "\n".join([LONG] * 5000)
