@@ -5,10 +5,10 @@ paragraph passes points to the containers around it: one for being there, one
 for each comma, and up to three for its length, all of them to its parent,
 half to the next container and less further up.  A container's points are
 discounted by its link density, the share of its text that is link text.  The
-best container is kept, with those siblings that score well themselves, read
-like running text, or are headings.  Menus, forms, adverts and the like are
-cut out before, by element or by the words of their class and id, unless
-the main text is in them.
+best container is kept with its siblings that are not mostly links; if it is
+in an article or main element, that is kept instead.  Menus, forms, adverts
+and the like are cut out before, by element or by the words of their class
+and id, unless the main text is in them.
 """
 
 from __future__ import annotations
@@ -253,17 +253,14 @@ def main_text(page: str) -> str:
     best = max(nodes, key=lambda n: n.points * (1 - _density(n)), default=root)
     if not best.points or best.parent is None:
         return "\n".join(_blocks(root))
-    least = 0.2 * best.points * (1 - _density(best))
-
-    def kept(node: Node | str) -> bool:
-        if node is best:
-            return True
-        if isinstance(node, str) or node.apart or best.name in MAIN:
-            return False
-        reads = node.name == "p" and node.chars > 80 and _density(node) < 0.25
-        return node.name in HEADINGS or reads or node.points * (1 - _density(node)) >= max(least, 1)
-
-    return "\n".join(b for n in best.parent.children if kept(n) for b in _blocks(n))
+    above: Node | None = best
+    while above is not None:
+        if above.name in MAIN:
+            return "\n".join(_blocks(above))
+        above = above.parent
+    kept = Node("div", None)
+    kept.children = [c for c in best.parent.children if c is best or isinstance(c, str) or _density(c) <= 0.5]
+    return "\n".join(_blocks(kept))
 
 
 MAIN_TEXT = StructType([StructField("text", StringType(), False), StructField("n_chars", LongType(), False)])

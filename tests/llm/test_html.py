@@ -36,6 +36,16 @@ def test_names_do_not_cut_the_main_text(page, expected):
     assert main_text(page) == expected
 
 
+@pytest.mark.parametrize("page, expected", [
+    (f"<body><div><p>{LONG}</p><p>{LONG}</p><p>{LONG}</p></div><div><p>Short one.</p><p>Short two.</p></div><div><a href=x>{LONG}</a></div>",
+     f"{LONG}\n{LONG}\n{LONG}\nShort one.\nShort two."),
+    (f"<article><p>Opening.</p><div><p>{LONG}</p><p>{LONG}</p></div><ul><li><a href=x>{LONG}</a></li><li><a href=y>{LONG}</a></li></ul></article>",
+     f"Opening.\n{LONG}\n{LONG}\n{LONG}\n{LONG}"),
+])
+def test_short_parts_beside_the_best_container_stay(page, expected):
+    assert main_text(page) == expected
+
+
 def test_deep_and_long_pages():
     assert main_text("<div>" * 20_000 + f"<p>{LONG}") == LONG
     assert main_text("<article>" + f"<p>{LONG}</p>" * 5000) == "\n".join([LONG] * 5000)
