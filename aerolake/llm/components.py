@@ -30,3 +30,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
             return after.select(F.col("a").alias("node"), F.col("b").alias("root"))
         edges = after
+
+
+def component_ids(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """``members`` (node, least: the smallest id behind it), unique by node, as
+    node and ``component_id``, the smallest id of the component.  ``roots`` are
+    components as above; other nodes stand alone."""
+    # Both sides of the join are stored, so that it can split one large component over tasks.
+    rooted = stored(members.join(roots, "node", "left").select("node", "least", F.coalesce("root", "node").alias("root")), "rooted")
+    least = stored(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "least-ids")
+    return stored(rooted.join(least, "root").select("node", "component_id"), "component-ids")
