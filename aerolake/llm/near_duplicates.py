@@ -3,11 +3,11 @@
 Two documents link when the Jaccard similarity of their shingle sets reaches
 a limit.  Similar documents are put into one group, by a rare shingle that
 they share, and compared there.  In a second turn, sets that have linked make
-a group, and the others stay in theirs.  A group's token union, all shingles
-of its members, bounds how much any member can have in common with a query
-from outside: a query opens only groups that hold one of the shingles which it
-cannot all miss, and is compared one by one only if enough of it lies in the
-union.
+a group, and the others stay in theirs.  A row of the matrix is a group with its
+token union, all shingles of its members.  It bounds how much any member can
+have in common with a query from outside, which is a set of another group that
+holds one of the shingles which it cannot all miss.  A query opens only groups
+whose union holds enough of it; the members of all others stay closed.
 
 Most documents resemble no other.  A count-min sketch over a fixed third of
 all shingles rules them out in the scan: a set with too many shingles of its
@@ -22,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from aerolake.llm.components import connected_components
+from aerolake.llm.components import component_ids, connected_components
 from aerolake.llm.repeats import stored
 from aerolake.llm.sketch import item_counts, repeated_items
 from aerolake.llm.text import SpanHash, Text, mixed, parts, text_of, word_hashes, words_of
@@ -186,6 +186,18 @@ def _opened(members: DataFrame, visits: DataFrame) -> DataFrame:
     return hosts.unionByName(guests).select("set_key", F.xxhash64("home", "part", "call").alias("group"))
 
 
+def _qualifying(members: DataFrame, visits: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """Those of the ``visits`` (set_key, home) whose set has enough shingles in
+    the token union of the home's ``members`` to link with one of them."""
+    union = members.join(visits.select("home").distinct(), "home", "left_semi").join(tokens, "set_key").select(
+        "home", F.explode("tokens").alias("token")).distinct()
+    # Two visits with one number would only raise the bound.
+    visit = F.xxhash64("set_key", "home").alias("visit")
+    overlap = visits.join(tokens, "set_key").select(visit, "home", F.explode("tokens").alias("token")).join(union, ["home", "token"]).groupBy("visit").count()
+    sizes = visits.join(tokens, "set_key").select("set_key", "home", visit, F.size("tokens").alias("size"))
+    return stored(sizes.join(overlap, "visit").where(F.col("count") * 100 >= F.col("size") * percent).select("set_key", "home"), "qualifying-visits")
+
+
 def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
     """One row for each row of ``docs``: its id, ``n_shingles`` (distinct ones)
     and ``component_id``, the smallest id that links lead to, its own included.
@@ -220,7 +232,9 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
     probing = stored(_probes(single, percent), "probes")
     groups = _dealt(probing.select("set_key", "home"))
     tokens = single.select("set_key", "tokens")
-    links = stored(_similar_sets(groups.join(tokens, "set_key"), percent), "near-links")
+    # A set alone in its group has nothing to be compared with.
+    shared_groups = groups.groupBy("group").count().where("count > 1").select("group")
+    links = stored(_similar_sets(groups.join(shared_groups, "group", "left_semi").join(tokens, "set_key"), percent), "near-links")
     # Sets that have been joined need no more comparison, nor do the others of a group: these are the homes from here on.
     roots = stored(connected_components(links).select(F.col("node").alias("set_key"), "root"), "first-components")
     roots = roots.unionByName(roots.select(F.col("root").alias("set_key"), "root").distinct())
@@ -231,13 +245,11 @@ def near_duplicates(docs: DataFrame, words_each: int = 5, percent: int = 80, id_
     probed = probes.join(sizes, "home").select("set_key", F.struct("size", "home").alias("own"), F.explode("probes").alias("token"))
     matrix = probed.select("token", F.col("own").alias("other")).distinct()
     visits = stored(probed.join(matrix, "token").where("own < other").select("set_key", F.col("other.home").alias("home")).distinct(), "visits")
-    more = _similar_sets(_opened(probes.select("set_key", "home"), visits).join(tokens, "set_key"), percent)
+    homes = probes.select("set_key", "home")
+    more = _similar_sets(_opened(homes, _qualifying(homes, visits, tokens, percent)).join(tokens, "set_key"), percent)
     roots = connected_components(links.unionByName(more))
-    members = sets.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("least"))
-    rooted = members.join(roots, members.set_key == roots.node, "left").select(
-        "set_key", "least", F.coalesce("root", "set_key").alias("root"))
-    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = stored(rooted.join(least, "root").select("set_key", "component_id"), "components")
+    members = sets.where("set_key IS NOT NULL").groupBy(F.col("set_key").alias("node")).agg(F.min("id").alias("least"))
+    named = component_ids(members, roots).withColumnRenamed("node", "set_key")
     return sets.select("id", "n_shingles", "set_key").join(named, "set_key", "left").select(
         F.col("id").alias(id_column), "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))

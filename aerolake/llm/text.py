@@ -129,6 +129,14 @@ def row_numbers(first: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name`` with underscores before it, until no column of ``frame`` has it in any letter case."""
+    taken = {c.lower() for c in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def add_columns(frame: DataFrame, new: StructType, make: Callable[[pa.RecordBatch], list[pa.Array]],
                 drop: tuple[str, ...] = (), column: str = "text") -> DataFrame:
     """``frame`` with the columns ``new`` that ``make`` returns for parts of its
