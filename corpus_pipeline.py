@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from aerolake.llm import bpe, decontamination, near_duplicates, quality_rules, suffix_dedup
 from aerolake.llm.repeats import stored
+from aerolake.llm.text import unused_name
 from aerolake.sources.tables import read_table
 
 
@@ -23,10 +24,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
     """One document of each group of near copies: five-word shingles, similarity of 0.8 or more.
     Repeated rows are copies too; documents without words stay."""
     # Rows are numbered and stored, as doc_id may be null or repeat.
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
-    groups = near_duplicates.near_duplicates(numbered.select("_row", "text"), words_each=5, percent=80, id_column="_row")
-    kept = groups.where("component_id = _row").select("_row")
-    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
+    row = unused_name(docs, "row")
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicates(numbered.select(row, "text"), words_each=5, percent=80, id_column=row)
+    # One bit for each row, 64 to a number: few enough to be broadcast, so that the documents need not move.
+    kept = groups.where(F.col("component_id") == F.col(row)).groupBy(F.shiftright(row, 6).alias("_block")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, cast({row} & 63 AS int))")).alias("_bits"))
+    rows = numbered.select(F.struct(*docs.columns).alias("_doc"), F.shiftright(row, 6).alias("_block"), (F.col(row) % 64).cast("int").alias("_bit"))
+    return rows.join(stored(kept, "kept-rows"), "_block").where(F.getbit("_bits", "_bit") == 1).select("_doc.*")
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
