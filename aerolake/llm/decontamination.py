@@ -5,7 +5,8 @@ frequency of their words in the whole corpus, chance would not bring them
 about once.  A seed that a document shares with an item marks a passage, and
 the passage is aligned with the item by the Smith-Waterman method over words.
 Replaced, dropped and added words only lower the score, so edited copies are
-found, while a shared phrase scores low.
+found, while a shared phrase scores low.  An item without a rare seed, such as
+one of a few common words, matches only texts that have no other words.
 
 Test items are read in blocks of bounded size, with one scan of the documents
 for each block, so neither side has to fit in memory.
@@ -47,11 +48,13 @@ def plain_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class Block(NamedTuple):
-    """Test items with their seeds: by length, sorted hashes and the item and word where each begins."""
+    """Test items with their seeds: by length, sorted hashes and the item and word where each begins.
+    ``common`` has the hashes of items without rare seeds, sorted, and their numbers."""
 
     ids: list[int | None]
     words: list[np.ndarray]
     seeds: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    common: tuple[np.ndarray, np.ndarray]
 
 
 def _word_shares(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, int]:
@@ -78,21 +81,29 @@ def _block(docs: DataFrame, ids: list[int | None], texts: list[str]) -> Block:
     wanted = np.unique(hashes)
     times, total = _word_shares(docs, wanted) if len(wanted) else (np.zeros(0), 0)
     found: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
+    common: list[tuple[int, int]] = []
     for item, own in enumerate(words):
         if not len(own):
             continue
         share = np.log(np.maximum(times[np.searchsorted(wanted, own)], 1) / max(total, 1))
-        spans = SpanHash(own)
-        for at in range(max(1, len(own) - SHORTEST + 1)):
-            length = min(SHORTEST, len(own))
-            while length < min(LONGEST, len(own) - at) and share[at:at + length].sum() + np.log(max(total, 1)) > 0:
+        spans, rare, seeds = SpanHash(own), False, []
+        for at in range(len(own) - SHORTEST + 1):
+            length, chance = SHORTEST, lambda: share[at:at + length].sum() + np.log(max(total, 1))
+            while length < min(LONGEST, len(own) - at) and chance() > 0:
                 length += 1
-            found[length].append((int(spans(np.array([at]), np.array([at + length]))[0]), item, at))
+            rare |= chance() <= 0
+            seeds.append((length, int(spans(np.array([at]), np.array([at + length]))[0]), at))
+        if not rare:
+            common.append((int(spans(np.array([0]), np.array([len(own)]))[0]), item))
+            continue
+        for length, seed, at in seeds:
+            found[length].append((seed, item, at))
     seeds = {}
     for length, rows in found.items():
         gram, item, at = (np.array(x, t) for x, t in zip(zip(*sorted(rows)), (np.uint64, np.int64, np.int64)))
         seeds[length] = gram, item, at
-    return Block(ids, words, seeds)
+    hashes, items = zip(*sorted(common)) if common else ((), ())
+    return Block(ids, words, seeds, (np.array(hashes, np.uint64), np.array(items, np.int64)))
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> float:
@@ -122,6 +133,10 @@ def _matches(part: pa.RecordBatch, block: Block, least: float) -> Iterator[tuple
             while i < len(gram) and gram[i] == every[at]:
                 starts[r, int(item[i])].add(at - int(offset[i]))
                 i += 1
+    whole, (common, items) = spans(first[:-1], first[1:]), block.common
+    for row in np.flatnonzero(np.isin(whole, common)).tolist():
+        for i in range(int(np.searchsorted(common, whole[row])), int(np.searchsorted(common, whole[row], "right"))):
+            yield row, int(items[i]), 1.0
     for (row, item), begins in starts.items():
         own = block.words[item]
         slack, best, done = len(own) // 2 + 2, 0.0, -1 << 60
@@ -154,7 +169,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, least: float = 0.5
     """Pairs of document (doc_id, text) and test item (item_id, text) with an
     alignment ``score`` of ``least`` or more; 1 is a full copy.
 
-    Null and wordless texts of either side match nothing, repeated rows give
+    An item of one or two words, or of common ones only, matches texts of just
+    these words.  Null and wordless texts of either side match nothing, repeated rows give
     repeated pairs, and other columns are ignored.
     """
     found = [docs.sparkSession.createDataFrame([], FOUND)]

@@ -210,10 +210,18 @@ def _candidates(docs: DataFrame, rules: Rules) -> DataFrame:
     return texts.select("lang").distinct().join(words, "lang", "left")
 
 
-def _by_language(docs: DataFrame, table: DataFrame) -> DataFrame:
-    """``docs`` with the columns of the row of ``table`` for their language, named with a leading underscore."""
-    named = table.select([F.col(c).alias(f"_{c}") for c in table.columns])
-    return docs.join(named, docs["lang"] == named["_lang"], "left")
+def _by_language(docs: DataFrame, table: DataFrame, mark: str = "_") -> DataFrame:
+    """``docs`` with the columns of the row of ``table`` for their language, named with ``mark`` before them."""
+    named = table.select([F.col(c).alias(f"{mark}{c}") for c in table.columns])
+    return docs.join(named, docs["lang"] == named[f"{mark}lang"], "left")
+
+
+def _free_mark(docs: DataFrame) -> str:
+    """Underscores that no column of ``docs`` starts with."""
+    mark = "_"
+    while any(c.startswith(mark) for c in docs.columns):
+        mark += "_"
+    return mark
 
 
 def _place(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -317,7 +325,9 @@ def _distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip((left + right) / 2, 0, 1))
 
 
-def _measure(part: pa.RecordBatch, rules: Rules) -> list[pa.Array]:
+def _measure(part: pa.RecordBatch, rules: Rules, mark: str) -> list[pa.Array]:
+    names = ("classes", "words", "shares")
+    part = part.select(["text", "lang", *(mark + n for n in names)]).rename_columns(["text", "lang", *(f"_{n}" for n in names)])
     text = text_of(part.column("text"))
     words = words_of(text)
     hashes = word_hashes(text, words)
@@ -360,19 +370,20 @@ def score_documents(docs: DataFrame, rules: Rules = Rules(), references: DataFra
     References default to those of ``docs`` itself.
     """
     references = language_references(docs, rules) if references is None else references
-    return add_columns(_by_language(docs, references), MEASURES, lambda part: _measure(part, rules),
-                       (*drop, *(f"_{c}" for c in references.columns)))
+    mark = _free_mark(docs)
+    return add_columns(_by_language(docs, references, mark), MEASURES, lambda part: _measure(part, rules, mark),
+                       (*drop, *(f"{mark}{c}" for c in references.columns)))
 
 
 def keep_documents(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     """The rows of ``docs`` that pass the rules, columns unchanged."""
-    kept, columns = list(MEASURES.names).index("kept"), docs.columns
+    kept, columns, mark = list(MEASURES.names).index("kept"), docs.columns, _free_mark(docs)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts(batches):
-            yield part.filter(_measure(part, rules)[kept]).select(columns)
+            yield part.filter(_measure(part, rules, mark)[kept]).select(columns)
 
-    return _by_language(docs, language_references(docs, rules)).mapInArrow(run, docs.schema)
+    return _by_language(docs, language_references(docs, rules), mark).mapInArrow(run, docs.schema)
 
 
 def run_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

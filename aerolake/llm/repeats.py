@@ -3,9 +3,11 @@
 A window is ``length`` consecutive items, words or bytes, of one text.  Each
 window elects an anchor: the n-gram inside it with the smallest hash.  Equal
 windows elect equal anchors, so only windows whose anchor occurs twice can
-repeat.  Neighbouring windows mostly elect the same anchor occurrence; such a
-run of windows and the stretch of text that they cover is a region, and there
-are few regions for each text.
+repeat.  Neighbouring windows mostly elect the same anchor; such a run of
+windows and the stretch of text that they cover is a region, and there are few
+regions for each text.  In a long run of one character, all windows elect the
+same anchor, at many places: it makes regions of ``PIECE`` windows, which are
+mostly equal.
 
 A count-min sketch of all anchors picks the regions that may repeat.  Only
 these leave the scan, and equal ones are counted as one from then on, however
@@ -28,6 +30,10 @@ from aerolake.session import new_work_dir
 
 #: Columns for a text's identity and its repeated windows, named not to meet those of a table.
 KEY, STARTS = "_text_key", "_repeated_starts"
+#: Windows of a region at most.
+PIECE = 1 << 14
+#: Items of one text that are gone through at a time.
+_STRETCH = 1 << 22
 
 
 class Sequence(NamedTuple):
@@ -42,15 +48,29 @@ class Regions(NamedTuple):
     start: np.ndarray
     windows: np.ndarray
     anchor: np.ndarray
+    again: np.ndarray
 
 
 def find_regions(items: Sequence, length: int, gram: int) -> Regions:
-    """The regions of all texts: text, first window, number of windows and anchor hash."""
+    """The regions of all texts: text, first window, number of windows, anchor
+    hash, and whether the region has its anchor at several places."""
+    if len(items.first) == 2 and items.first[1] > _STRETCH:
+        # Only a single text is that long.
+        n, found = int(items.first[1]), []
+        for at in range(0, n - length + 1, _STRETCH):
+            end = min(n, at + _STRETCH + length - 1)
+            regions = _regions(Sequence(items.hashes.part(at, end), np.array([0, end - at])), length, gram)
+            found.append(regions._replace(start=regions.start + at))
+        return Regions(*map(np.concatenate, zip(*found)))
+    return _regions(items, length, gram)
+
+
+def _regions(items: Sequence, length: int, gram: int) -> Regions:
     grams = items.hashes.every(gram)
     count = np.maximum(0, np.diff(items.first) - length + 1)
     total = int(count.sum())
     if not total:
-        return Regions(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64)))
+        return Regions(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, bool)))
     text = np.repeat(np.arange(len(count)), count)
     start = np.arange(total) + (items.first[:-1] - np.cumsum(count) + count)[text]
     # The upper half of a gram's hash ranks it, the lower half of the number is its place: the leftmost smallest wins.
@@ -61,8 +81,19 @@ def find_regions(items: Sequence, length: int, gram: int) -> Regions:
         least = np.minimum(least[:-step], least[step:])
         done += step
     elected = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    new = np.flatnonzero(np.concatenate([[True], (elected[1:] != elected[:-1]) | (text[1:] != text[:-1])]))
-    return Regions(text[new], start[new], np.diff(np.append(new, total)), grams[elected[new]])
+    del least
+    moved = np.concatenate([[True], elected[1:] != elected[:-1]])
+    edge = np.concatenate([[True], text[1:] != text[:-1]])
+    place = np.flatnonzero(moved | edge)
+    anchor = grams[elected[place]]
+    # Neighbours with one anchor are one region, cut into pieces of bounded size.
+    first = np.concatenate([[True], anchor[1:] != anchor[:-1]]) | edge[place]
+    new, windows = place[first], np.diff(np.append(place[first], total))
+    count = -(-windows // PIECE)
+    part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    new, windows = np.repeat(new, count) + part * PIECE, np.minimum(np.repeat(windows, count) - part * PIECE, PIECE)
+    moves = np.concatenate([[0], np.cumsum(moved)])
+    return Regions(text[new], start[new], windows, grams[elected[new]], moves[new + windows] - moves[new + 1] > 0)
 
 
 def with_key(docs: DataFrame) -> DataFrame:
@@ -83,7 +114,12 @@ def repeated_anchors(docs: DataFrame, sequence: Callable[[pa.RecordBatch], Seque
     """Sketch of the anchors of all texts."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 2 * size // (bytes_per_item * (length - gram + 2))
-    return repeated_items(docs.select("text"), lambda part: find_regions(sequence(part), length, gram).anchor, expected)
+
+    def anchors(part: pa.RecordBatch) -> np.ndarray:
+        regions = find_regions(sequence(part), length, gram)
+        return np.concatenate([regions.anchor, regions.anchor[regions.again]])
+
+    return repeated_items(docs.select("text"), anchors, expected)
 
 
 def _chosen(part: pa.RecordBatch, sequence: Callable[[pa.RecordBatch], Sequence], length: int, gram: int,
@@ -103,7 +139,7 @@ def candidate_regions(docs: DataFrame, sequence: Callable[[pa.RecordBatch], Sequ
     Columns: text_id (a number for the text, good within this result), KEY
     (only in the first row of a text), start (of the first window, in items
     of its text), windows, anchor and digest, which together stand for the
-    region's content.
+    region's content, and again: true if it has its anchor at several places.
     """
     shared = docs.sparkSession.sparkContext.broadcast(sketch)
 
@@ -115,11 +151,11 @@ def candidate_regions(docs: DataFrame, sequence: Callable[[pa.RecordBatch], Sequ
             yield pa.RecordBatch.from_arrays([
                 pa.array(regions.text + number), part.column(KEY).take(pa.array(regions.text, mask=later)),
                 pa.array(regions.start - items.first[regions.text]), pa.array(regions.windows),
-                pa.array(regions.anchor.view(np.int64)), pa.array(digest.view(np.int64))],
-                names=["text_id", KEY, "start", "windows", "anchor", "digest"])
+                pa.array(regions.anchor.view(np.int64)), pa.array(digest.view(np.int64)), pa.array(regions.again)],
+                names=["text_id", KEY, "start", "windows", "anchor", "digest", "again"])
             number += part.num_rows
 
-    schema = f"text_id long, {KEY} binary, start long, windows long, anchor long, digest long"
+    schema = f"text_id long, {KEY} binary, start long, windows long, anchor long, digest long, again boolean"
     return stored(docs.select("text", KEY).mapInArrow(run, schema), "regions")
 
 

@@ -52,8 +52,9 @@ def remove_repeated_words(docs: DataFrame, length: int = 35, drop: tuple[str, ..
 
     regions = candidate_regions(docs, _words, length, gram, sketch)
     # Where all occurrences of an anchor have the same surroundings, their windows all repeat; others are told apart one by one.
-    anchors = stored(regions.groupBy("anchor").agg((F.min("digest") != F.max("digest")).alias("differ"), F.count("*").alias("n"),
-                                                   F.min("digest").alias("digest"), F.min("windows").alias("windows")).where("n > 1"), "anchors")
+    differ = (F.min("digest") != F.max("digest")) | F.max("again")
+    anchors = stored(regions.groupBy("anchor").agg(differ.alias("differ"), F.count("*").alias("n"), F.min("digest").alias("digest"),
+                                                   F.min("windows").alias("windows")).where("n > 1 OR differ"), "anchors")
     last = F.struct(F.lit(0).cast("long").alias("first"), (F.col("windows") - 1).alias("last"))
     whole = anchors.where("NOT differ").select("anchor", "digest", F.array(last).alias("runs"))
     differing = region_contents(docs, _words, length, gram, chosen_items(anchors.where("differ"), "anchor"), windows, "array<long>")

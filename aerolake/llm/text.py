@@ -112,6 +112,12 @@ class SpanHash:
         spans = (self.sums[ends] - self.sums[starts]) * self.down[starts]
         return mixed(spans + (ends - starts).astype(np.uint64))
 
+    def part(self, start: int, end: int) -> SpanHash:
+        """Hashes of spans from ``start`` to ``end``, as numbered from there on."""
+        part = object.__new__(SpanHash)
+        part.sums, part.down = self.sums[start:end + 1], self.down[start:end + 1]
+        return part
+
     def every(self, length: int) -> np.ndarray:
         """Hashes of all spans of ``length``, in order of their starts."""
         n = len(self.sums) - length

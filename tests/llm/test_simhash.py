@@ -42,7 +42,6 @@ def made_up(choice: random.Random, n: int) -> list[int]:
 @pytest.mark.parametrize("bits", [0, 1, 3, 4, 7])
 def test_links_in_shards_equal_all_pairs(spark, monkeypatch, bits):
     monkeypatch.setattr(simhash, "SHARD", 25)
-    monkeypatch.setattr(simhash, "LEAF", 8)
     values = list(dict.fromkeys(made_up(random.Random(bits), 100)))
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     links = simhash.close_fingerprints(spark.createDataFrame([(v,) for v in signed], "fingerprint long").repartition(3), bits).collect()
@@ -52,6 +51,16 @@ def test_links_in_shards_equal_all_pairs(spark, monkeypatch, bits):
     assert roots.tolist() == plain_roots(values, bits)
 
 
+@pytest.mark.parametrize("bits", [0, 4, 9])
+def test_one_shard_equals_all_pairs(monkeypatch, bits):
+    monkeypatch.setattr(simhash, "LEAF", 8)
+    values = list(dict.fromkeys(made_up(random.Random(bits), 200)))
+    masks, slack = simhash.segments(bits)
+    found = [simhash.links_in_shard(np.array(values, np.uint64), mask, slack, bits) for mask in masks]
+    numbers = np.arange(len(values))
+    assert simhash.stars(len(values), np.concatenate([numbers] * len(masks)), np.concatenate(found)).tolist() == plain_roots(values, bits)
+
+
 def test_documents_equal_all_pairs(spark):
     """Made-up texts: copies with a changed word, odd white space, short, empty and null ones."""
     choice = random.Random(4)

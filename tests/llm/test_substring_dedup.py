@@ -34,7 +34,7 @@ def made_up(seed: int) -> list[str | None]:
         edited = list(base)
         edited[choice.randrange(150)] = "edit"
         texts.append(edited)
-    texts += [base, base, ["x"] * 100, ["x", "y"] * 60, passage * 3, []]
+    texts += [base, base, ["x"] * 40_000, ["only", "here"] * 90, passage * 3, []]
     return ["\n ".join(t) for t in texts] + [None, " \t ", "one"]
 
 

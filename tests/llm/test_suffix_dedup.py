@@ -9,8 +9,9 @@ import numpy as np
 import pytest
 from hypothesis import given, settings, strategies as st
 
-from aerolake.llm import suffix_dedup
+from aerolake.llm import repeats, suffix_dedup
 from aerolake.llm.suffix_dedup import remove_repeated_bytes, repeated_windows, suffix_order
+from aerolake.llm.text import SpanHash
 
 
 @settings(deadline=None)
@@ -42,7 +43,7 @@ def made_up(seed: int) -> list[str | None]:
     texts = [text(choice.randint(0, 600)) for _ in range(8)]
     texts += [text(choice.randint(0, 90)) + passage[choice.randint(0, 40):] + text(30) for _ in range(12)]
     texts += [base[:i] + "#" + base[i:] for i in (0, 100, 450, 890)]
-    return texts + [base, base, "x" * 700, "xy" * 300, passage * 3, "", None, "é"]
+    return texts + [base, base, "x" * 700, "=" * 50_000, "-" * 20_000 + passage, "xy" * 300, passage * 3, "", None, "é"]
 
 
 def plain(texts: list[str | None], length: int) -> list[tuple[int, int, int, bytes]]:
@@ -73,3 +74,16 @@ def test_whole_characters_and_empty_table(spark):
     for r in remove_repeated_bytes(docs, 201, whole_characters=True).collect():
         bytes(r.kept_bytes).decode()
     assert remove_repeated_bytes(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_gone_through_in_stretches(monkeypatch):
+    def anchors() -> list[int]:
+        regions = repeats.find_regions(items, 20, 5)
+        assert regions.start.tolist() == np.append(0, np.cumsum(regions.windows)[:-1]).tolist()
+        return np.repeat(regions.anchor, regions.windows).tolist()
+
+    text = np.random.default_rng(1).integers(0, 2, 5000).repeat(2)
+    items = repeats.Sequence(SpanHash(text.astype(np.uint64)), np.array([0, len(text)]))
+    expected = anchors()
+    monkeypatch.setattr(repeats, "_STRETCH", 700)
+    assert anchors() == expected
