@@ -22,7 +22,8 @@ from aerolake.llm.text import parts
 DEPTH = 2
 #: Cells of a row for each expected item, and at most: two rows of bits then take 128 MB.
 CELLS_PER_ITEM, LEAST_CELLS, MOST_CELLS = 4, 1 << 20, 1 << 29
-_PAGE = 20
+#: Cells of a page have 15 bits, so that a cell and its mark take two bytes.
+_PAGE = 15
 _FLUSH = 2 << 20
 
 
@@ -62,7 +63,7 @@ def repeated_items(frame: DataFrame, items: Callable[[pa.RecordBatch], np.ndarra
         hashes = np.concatenate(held)
         for line in range(DEPTH):
             cell, times = np.unique(_cells(hashes, line, cells), return_counts=True)
-            marked = (cell & ((1 << _PAGE) - 1)).astype(np.uint32) | ((times > 1).astype(np.uint32) << np.uint32(31))
+            marked = (cell & ((1 << _PAGE) - 1)).astype(np.uint16) | ((times > 1).astype(np.uint16) << np.uint16(_PAGE))
             page, first = np.unique(cell >> _PAGE, return_index=True)
             yield pa.RecordBatch.from_arrays([
                 pa.array(page + line * (cells >> _PAGE), pa.int64()),
@@ -85,8 +86,8 @@ def repeated_items(frame: DataFrame, items: Callable[[pa.RecordBatch], np.ndarra
         twice: dict[int, np.ndarray] = {}
         for batch in batches:
             for page, data in zip(batch.column("page").to_pylist(), batch.column("cells").to_pylist()):
-                marked = np.frombuffer(data, np.uint32)
-                cell = marked & np.uint32(0x7FFFFFFF)
+                marked = np.frombuffer(data, np.uint16)
+                cell = marked & np.uint16((1 << _PAGE) - 1)
                 if page not in once:
                     once[page], twice[page] = np.zeros(1 << _PAGE, bool), np.zeros(1 << _PAGE, bool)
                 twice[page][cell[once[page][cell] | (marked > cell)]] = True
