@@ -12,9 +12,10 @@ All run as distributed Spark jobs; results never pass through the driver.
 
 from __future__ import annotations
 
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from aerolake import fs, session
@@ -117,7 +118,14 @@ def declare_lab_table(spark: SparkSession, name: str) -> None:
 def insert_by_name(spark: SparkSession, table: str, rows: DataFrame) -> None:
     """Insert ``rows`` into ``table`` matching columns by name; columns the
     rows lack take their declared defaults (one value per statement).
-    Values longer than a VARCHAR limit fail the whole insert."""
+    Values longer than a VARCHAR limit fail the whole insert, also if only
+    spaces at their end are too many, which Spark would cut."""
+    declared = spark.sql(f"DESCRIBE TABLE {table}").collect()
+    limits = {c.col_name: re.fullmatch(r"varchar\((\d+)\)", c.data_type or "") for c in declared}
+    for name in (c for c in rows.columns if limits.get(c)):
+        most, value = int(limits[name][1]), F.col(name)
+        message = F.concat(F.lit(f"{name} of {table} takes {most} characters, not: "), value)
+        rows = rows.withColumn(name, F.when(F.char_length(value) > most, F.raise_error(message).cast("string")).otherwise(value))
     view = f"rows_{uuid.uuid4().hex[:12]}"
     rows.createOrReplaceTempView(view)
     try:

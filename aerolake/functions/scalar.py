@@ -21,6 +21,13 @@ def ratio_percent(numerator: Column | str, denominator: Column | str) -> Column:
     return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double")) * F.lit(100)
 
 
+def booked_rate(bookings: Column, capacity: Column) -> Column:
+    """Bookings as an unrounded percentage of the seats, divided first: 0.0
+    for a NULL capacity and +Infinity for one of 0."""
+    return (F.when(capacity.isNull(), F.lit(0.0)).when(capacity == 0, F.lit(float("inf")))
+            .otherwise(bookings.cast("double") / capacity.cast("double") * F.lit(100)))
+
+
 def round_half_up(value: Column | str, places: int = 2) -> Column:
     """Round to ``places`` decimals with halves rounded away from zero
     (``round``, not the banker's ``bround``)."""

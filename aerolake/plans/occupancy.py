@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolake import session
-from aerolake.functions.scalar import fill_missing, ratio_percent, round_half_up
+from aerolake.functions.scalar import booked_rate, fill_missing, ratio_percent, round_half_up
 from aerolake.operators.aggregate import group_count
 from aerolake.catalog.sql import insert_by_name
 from aerolake.operators.join import attach
@@ -46,11 +46,7 @@ def occupancy_booked(flights: DataFrame, passengers: DataFrame) -> DataFrame:
     capacity gives +Infinity."""
     counts = group_count(passengers, KEY, "passenger_count")
     joined = attach(flights, counts, KEY, "inner")
-    cap = F.col("capacity")
-    rate = (F.when(cap.isNull(), F.lit(0.0))
-            .when(cap == 0, F.lit(float("inf")))
-            .otherwise(F.col("passenger_count").cast("double") / cap.cast("double") * F.lit(100)))
-    return joined.withColumn("occupancy_rate", rate)
+    return joined.withColumn("occupancy_rate", booked_rate(F.col("passenger_count"), F.col("capacity")))
 
 
 def route_occupancy(occupancy: DataFrame) -> DataFrame:

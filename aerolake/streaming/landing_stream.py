@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aerolake.functions.scalar import booked_rate
+from aerolake.schemas import LANDED_FLIGHTS, LANDED_PASSENGERS
 from aerolake.sources.landed import parse_csv_objects
 
 
@@ -32,10 +34,11 @@ MAX_FILE_AGE = "36500d"
 
 def landed_objects_stream(spark: SparkSession, source: str, key_prefix: str,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of ``(object_key, modified_at, content)``, one row per file
-    matching ``source`` (a folder or glob).  ``object_key`` is the file path
+    """A stream of ``(object_key, modified_at, content)``, one row per CSV file
+    below the folder ``source``, at any depth.  ``object_key`` is the file path
     from the last ``key_prefix`` on, as the objects are keyed in the store."""
-    reader = spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", MAX_FILE_AGE)
+    reader = (spark.readStream.format("text").option("wholetext", "true").option("maxFileAge", MAX_FILE_AGE)
+              .option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(source)
@@ -189,3 +192,55 @@ def stream_feedback_summary(spark: SparkSession, source: str, key_prefix: str, s
     _run(query)
     spark.catalog.refreshTable(table)
     return spark.table(table)
+
+
+def occupancy_events(spark: SparkSession, schedule_source: str, bookings_source: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Schedule and booking records as one stream: ``flight_number`` and, for
+    schedule records only, ``scheduled`` with their other columns."""
+    def records(source: str, prefix: str, schema: StructType) -> DataFrame:
+        rows = parse_csv_objects(landed_objects_stream(spark, source, prefix, max_files_per_trigger), schema)
+        return rows.where(F.col("flight_number").isNotNull())
+
+    scheduled = F.struct("origin", "destination", "date", "capacity")
+    flights = records(schedule_source, "landing/flights/", LANDED_FLIGHTS).select("flight_number", scheduled.alias("scheduled"))
+    bookings = records(bookings_source, "landing/passengers/", LANDED_PASSENGERS)
+    return flights.unionByName(bookings.select("flight_number"), allowMissingColumns=True)
+
+
+def occupancy_of_counts(counts: DataFrame) -> DataFrame:
+    """The occupancy of booked flights, from how often each event occurred
+    (flight_number, scheduled, n): one row per schedule record, repeats kept."""
+    booked = counts.where("scheduled IS NULL").select("flight_number", F.col("n").alias("passenger_count"))
+    rows = counts.where("scheduled IS NOT NULL").join(booked, "flight_number")
+    rows = rows.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "n"))).select("flight_number", "scheduled.*", "passenger_count")
+    return rows.withColumn("occupancy_rate", booked_rate(F.col("passenger_count"), F.col("capacity")))
+
+
+def stream_occupancy(spark: SparkSession, schedule_source: str, bookings_source: str, table: str, checkpoint: str,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Keep the occupancy of booked flights in ``table`` up to date while
+    schedule and booking files land, in any order.
+
+    Both inputs feed one keyed state, which counts equal schedule records and
+    the bookings of each flight number: a record waits there for its
+    counterpart however late that lands, and bookings are never stored one by
+    one.  Each micro-batch publishes the whole result, so a replay changes
+    nothing.  Runs until all files present at start are processed.
+    """
+    events = occupancy_events(spark, schedule_source, bookings_source, max_files_per_trigger)
+    counts = events.groupBy("flight_number", "scheduled").agg(F.count(F.lit(1)).alias("n"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch is read twice, by the join's two sides.
+        batch.persist()
+        try:
+            occupancy_of_counts(batch).write.mode("overwrite").format("parquet").saveAsTable(table)
+        finally:
+            batch.unpersist()
+
+    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    _run(query)
+    spark.catalog.refreshTable(table)
+    return spark.table(table)

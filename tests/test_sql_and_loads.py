@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from aerolake import session
 from aerolake.catalog import sql
-from aerolake.plans import delay_rating
+from aerolake.plans import delay_rating, occupancy
 from aerolake.sources.tables import read_table
 
 
@@ -51,3 +53,20 @@ def test_declared_table_load_shares_one_time(spark, small_dir):
     rows = sql.run_declared_table(spark, small_dir).collect()
     assert len(rows) == read_table(spark, small_dir, "flight_delays").count()
     assert len({r["date_insert"] for r in rows}) == 1 and rows[0]["date_insert"] is not None
+
+
+def test_too_long_values_fail_declared_loads(spark):
+    # Made-up flight number of 12 characters, the last two being spaces.
+    rows = spark.createDataFrame([("AA00000001", "X"), ("AA00000002  ", "Y")], "flight_number string, origin string")
+    table = f"{session.fresh_database(spark, 'limits')}.lab"
+    sql.declare_lab_table(spark, table)
+    with pytest.raises(Exception, match="takes 10 characters"):
+        sql.insert_by_name(spark, table, rows)
+    assert spark.table(table).count() == 0
+    sql.insert_by_name(spark, table, rows.where("origin = 'X'"))
+    assert [r.flight_number for r in spark.table(table).collect()] == ["AA00000001"]
+    flights = spark.createDataFrame([("AA00000002  ", "X", "Y", None, 4)], "flight_number string, origin string, destination string, date date, capacity int")
+    analysis = f"{session.fresh_database(spark, 'limits')}.flights_analysis"
+    with pytest.raises(Exception, match="takes 10 characters"):
+        occupancy.load_flights_analysis(spark, flights, flights, analysis)
+    assert spark.table(analysis).count() == 0
