@@ -10,7 +10,8 @@ parsed again by the grammar that readers use, and turns that do not come back
 as they went in are escaped until all do: a backslash goes behind the ``<`` of
 each control string, and of each one that already has backslashes there.
 Text without such strings is never touched, and removing one backslash
-restores the others exactly.
+restores the others exactly.  A line break in a role is written ``<br>``, and
+``<br>`` in a role is escaped like a control string.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ OPEN, CLOSE = "<s>", "</s>"
 _TURN = re.compile(r"<s>(.*?)\n(.*?)</s>", re.DOTALL)
 _CONTROL = re.compile(r"<(\\*)(/?s>)")
 _ESCAPED = re.compile(r"<\\(\\*)(/?s>)")
+_BREAK, _ESCAPED_BREAK = re.compile(r"<(\\*)br>"), re.compile(r"<\\(\\*)br>")
 
 FORMATTED = "conv_id long, formatted string, loss_spans array<struct<start: long, end: long>>, escaped_turns long"
 
@@ -38,6 +40,14 @@ def unescape(text: str) -> str:
     return _ESCAPED.sub(r"<\1\2", text)
 
 
+def escape_role(role: str) -> str:
+    return _BREAK.sub(r"<\\\1br>", escape(role)).replace("\n", "<br>")
+
+
+def unescape_role(role: str) -> str:
+    return _ESCAPED_BREAK.sub(r"<\1br>", unescape(role.replace("<br>", "\n")))
+
+
 def parse(formatted: str) -> list[tuple[str, str, int, int]]:
     """Role, text, and the span of the text in ``formatted``, of each turn.
     Fails on anything between turns."""
@@ -46,7 +56,7 @@ def parse(formatted: str) -> list[tuple[str, str, int, int]]:
         found = _TURN.match(formatted, at)
         if not found:
             raise ValueError(f"no turn at character {at}")
-        turns.append((unescape(found[1]), unescape(found[2]), *found.span(2)))
+        turns.append((unescape_role(found[1]), unescape(found[2]), *found.span(2)))
         at = found.end()
     return turns
 
@@ -60,14 +70,12 @@ def _renders(role: str, text: str) -> bool:
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, int]:
-    """The formatted conversation and the number of turns that needed escapes.
-    A line break in a role becomes a space."""
-    turns = [(role.replace("\n", " "), text) for role, text in turns]
+    """The formatted conversation and the number of turns that needed escapes."""
     written, escaped = [], 0
     for role, text in turns:
         plain = _renders(role, text)
         escaped += not plain
-        written.append(f"{OPEN}{role}\n{text}{CLOSE}" if plain else f"{OPEN}{escape(role)}\n{escape(text)}{CLOSE}")
+        written.append(f"{OPEN}{role}\n{text}{CLOSE}" if plain else f"{OPEN}{escape_role(role)}\n{escape(text)}{CLOSE}")
     formatted = "".join(written)
     if [t[:2] for t in parse(formatted)] != turns:
         raise ValueError("a conversation does not read back as it was written")

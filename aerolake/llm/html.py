@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import html
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -51,19 +53,30 @@ _APART = re.compile(
     r"masthead|site-header|page-header|header|footer|complementary|contentinfo|search|toolbar|tags|hidden|skip-link)(?=$|[\s_-])", re.IGNORECASE)
 #: Of these, words that mark answers of readers, which can be articles themselves.
 _ANSWERS = re.compile(r"(?:^|[\s_-])(?:comments?|comment-list|disqus|replies|reply|respond|reactions)(?=$|[\s_-])", re.IGNORECASE)
-_TAG = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.DOTALL)
+_START = re.compile(r"<(?:!--|[!?]|/?[a-zA-Z])")
+_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+_LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>")
+#: Characters of a tag in which quotes are heeded; in a longer one, the first ">" ends it.
+LONGEST_TAG = 8192
+#: Containers up to this far above a paragraph take points from it.
+REACH = 64
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.IGNORECASE)
 _ENDS_RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE) for name in RAW}
 
 
 class Node:
-    __slots__ = ("name", "parent", "children", "apart", "names", "points", "chars", "link_chars")
+    __slots__ = ("name", "parent", "children", "apart", "names", "points", "chars", "link_chars", "commas", "depth", "block", "scope", "in_main")
 
     def __init__(self, name: str, parent: Node | None, apart: bool = False):
         self.name, self.parent, self.apart = name, parent, apart
         self.names = ""
         self.children: list[Node | str] = []
-        self.points, self.chars, self.link_chars = 0.0, 0, 0
+        self.points, self.chars, self.link_chars, self.commas = 0.0, 0, 0, 0
+        # The depth of this element, and of the nearest one around it, itself included, that is a block or ends the search for open elements.
+        self.depth = parent.depth + 1 if parent else 0
+        self.block = self.depth if name in BLOCK or not parent else parent.block
+        self.scope = self.depth if name in SCOPE or not parent else parent.scope
+        self.in_main = name in MAIN or parent is not None and parent.in_main
 
 
 def _marked(name: str, attributes: str) -> tuple[bool, str]:
@@ -121,68 +134,84 @@ def _keep_main(root: Node) -> None:
                 node.apart = elsewhere or not most
 
 
+def _next_tag(page: str, at: int) -> tuple[int, int, re.Match | None]:
+    """Start and end of the next tag or comment, and its parts if it is a tag;
+    the end of the page if there is none."""
+    found = _START.search(page, at)
+    if not found:
+        return len(page), len(page), None
+    start = found.start()
+    if found[0] == "<!--":
+        end = page.find("-->", start + 4)
+        return start, end + 3 if end >= 0 else len(page), None
+    if found[0] in ("<!", "<?"):
+        return start, page.find(">", start) + 1, None
+    tag = _TAG.match(page, start, start + LONGEST_TAG) or _LOOSE_TAG.match(page, start)
+    return start, tag.end() if tag else len(page), tag
+
+
 def parse(page: str) -> Node:
     """The tree of a page.  Open tags end where browsers end them; end tags
-    that match nothing are ignored."""
+    that match nothing are ignored.  Takes time in proportion to the page."""
     root = node = Node("html", None)
-    at = 0
+    # Open elements by name, the innermost last.
+    opened: dict[str, list[Node]] = defaultdict(list)
+    at, seen_body, last = 0, False, page.rfind(">") + 1
+
+    def leave(upto: Node) -> Node:
+        """Close all elements from the current one to ``upto``."""
+        inner = node
+        while inner is not upto.parent:
+            opened[inner.name].pop()
+            inner = inner.parent
+        return inner
+
     while at < len(page):
-        found = _TAG.search(page, at)
-        upto = found.start() if found else len(page)
-        if upto > at:
-            node.children.append(html.unescape(page[at:upto]))
-        if not found:
-            break
-        at = found.end()
-        closing, name, attributes = found.group(1, 2, 3) if found[2] else found.group(4, 5, 6)
-        if not name:
+        # Behind the last ">" there is no whole tag, but there may be an open comment.
+        start, end, tag = _next_tag(page, at) if at < last else (len(page), len(page), None)
+        if start >= last:
+            start, end, tag = page.find("<!--", at), len(page), None
+            start = start if start >= 0 else len(page)
+        if start > at:
+            node.children.append(html.unescape(page[at:start]))
+        at = end
+        if not tag:
             continue
+        closing, name, attributes = tag.groups()
         name = name.lower()
         if closing:
-            above = node
-            while above is not root and above.name != name:
-                if name not in BLOCK and above.name in BLOCK:
-                    above = root
-                    break
-                above = above.parent
-            if above is not root:
-                node = above.parent
+            # Inline elements are not closed from inside another block.
+            if opened[name] and (name in BLOCK or opened[name][-1].depth > node.block):
+                node = leave(opened[name][-1])
             continue
         if name in RAW:
-            end = _ENDS_RAW[name].search(page, at)
-            at = end.end() if end else len(page)
+            ends = _ENDS_RAW[name].search(page, at, last)
+            at = ends.end() if ends else len(page)
             continue
         if name in VOID:
             node.children.append(" " if name not in BLOCK else Node(name, node))
             continue
         if name in BLOCK:
-            above = node
-            while above.name not in SCOPE and above is not root:
-                if above.name == "p" or above.name in ENDS.get(name, ()):
-                    node = above.parent
-                above = above.parent
-        if name == "html" or name == "body" and any(isinstance(c, Node) and c.name == "body" for c in root.children):
+            ended = [opened[kind][place] for kind in ("p", *ENDS.get(name, ()))
+                     if (place := bisect_right(opened[kind], node.scope, key=lambda n: n.depth)) < len(opened[kind])]
+            if ended:
+                node = leave(min(ended, key=lambda n: n.depth))
+        if name == "html" or name == "body" and seen_body:
             continue
+        seen_body = seen_body or name == "body" and node is root
         apart, names = _marked(name, attributes)
         child = Node(name, node, apart)
-        if name == "header" and not _inside_main(node):
+        if name == "header" and not node.in_main:
             child.apart = True
         else:
             child.names = names
         node.children.append(child)
+        opened[name].append(child)
         node = child
     _keep_main(root)
     return root
 
 
-def _inside_main(node: Node | None) -> bool:
-    while node is not None:
-        if node.name in MAIN:
-            return True
-        node = node.parent
-    return False
-
-
 def _walk(root: Node) -> Iterator[Node]:
     """Nodes that are not marked as apart, each before those inside it."""
     stack = [root]
@@ -224,21 +253,44 @@ def _score(root: Node) -> list[Node]:
     for node in reversed(nodes):
         own = [c for c in node.children if isinstance(c, str)]
         node.chars += sum(len(t.strip()) for t in own)
+        node.commas += sum(t.count(",") for t in own)
         if node.name == "a":
             node.link_chars = node.chars
         if node.parent is not None:
             node.parent.chars += node.chars
+            node.parent.commas += node.commas
             node.parent.link_chars += node.link_chars
+    given: dict[Node, float] = defaultdict(float)
+    read: set[Node] = set()
     for node in nodes:
+        paragraph = node.name in ("p", "pre")
+        if node.parent in read:
+            read.add(node)
         loose = node.name in BLOCK and any(isinstance(c, str) and c.strip() for c in node.children)
-        if not node.chars or node.name not in ("p", "pre", "td", "blockquote") and not loose:
+        if not node.chars or not paragraph and node.name not in ("td", "blockquote") and not loose:
             continue
-        text = " ".join(_blocks(node)) if node.name in ("p", "pre") else " ".join(c for c in node.children if isinstance(c, str))
-        points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - node.link_chars / node.chars)
+        if not paragraph:
+            text = " ".join(c for c in node.children if isinstance(c, str))
+            length, commas = len(text), text.count(",")
+        elif node in read:
+            # Inside another paragraph, texts are not read once more.
+            length, commas = node.chars, node.commas
+        else:
+            length, commas = len(" ".join(_blocks(node))), node.commas
+            read.add(node)
+        points = (1 + commas + min(length / 100, 3)) * (1 - node.link_chars / node.chars)
         above, depth = node.parent if node.name == "p" or not loose else node, 0
-        while above is not None:
-            above.points += points if depth == 0 or above.name in MAIN else points / 2 if depth == 1 else points / (3 * depth)
+        if above is not None:
+            given[above] += points
+        while above is not None and depth < REACH:
+            if above.name not in MAIN:
+                above.points += points if depth == 0 else points / 2 if depth == 1 else points / (3 * depth)
             above, depth = above.parent, depth + 1
+    for node in reversed(nodes):
+        if node.name in MAIN:
+            node.points = given[node]
+        if node.parent is not None:
+            given[node.parent] += given[node]
     return nodes
 
 

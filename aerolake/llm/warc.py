@@ -19,6 +19,7 @@ import base64
 import hashlib
 import zlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
@@ -73,6 +74,27 @@ def write_archive(pages: DataFrame, path: str, least_bytes: int = 0, date: str =
     payload, a null url an empty target, a null page_id an empty number in
     the record's URN.  Other columns are ignored.
     """
+    with steady_splits(pages.sparkSession):
+        _write_records(pages, path, least_bytes, date)
+
+
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Rows are numbered by their place in a scan.  Several scans agree on it
+    only if files are split alike, also on a cluster that grows in between."""
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, before or spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
+def _write_records(pages: DataFrame, path: str, least_bytes: int, date: str) -> None:
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(F.monotonically_increasing_id().alias("record"), "page_id", "url", payload.alias("payload"))
     rows = rows.withColumn("payload_digest", base32_sha1(F.col("payload"))).withColumn("payload_bytes", F.octet_length("payload"))

@@ -10,11 +10,11 @@ from hypothesis import given, settings, strategies as st
 from aerolake.llm.chat import describe_formatted, format_conversations, parse, render
 
 # Made-up turns, built from the format's own control strings.
-PIECES = st.lists(st.sampled_from(["<", "s>", "/s>", "\\", "\n", "<s>", "</s>", "é", "a", "[INST]"]), max_size=9).map("".join) | st.text(max_size=5)
+PIECES = st.lists(st.sampled_from(["<", "s>", "/s>", "\\", "\n", "<s>", "</s>", "é", "br>", "[INST]"]), max_size=9).map("".join) | st.text(max_size=5)
 
 
 @settings(deadline=None)
-@given(st.lists(st.tuples(PIECES.map(lambda r: r.replace("\n", " ")), PIECES), max_size=4))
+@given(st.lists(st.tuples(PIECES, PIECES), max_size=4))
 def test_any_turns_read_back(turns):
     assert [t[:2] for t in parse(render(turns)[0])] == turns
 

@@ -59,3 +59,15 @@ def test_rows(spark):
     assert got.columns == ["page_id", "text", "n_chars"]
     assert sorted((r.text, r.n_chars) for r in got.collect()) == [("", 0)] * 3 + [(LONG, len(LONG))]
     assert extract_pages(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", ["<a ", "<h1>x", "<pre>x", "<td>x", "<header>", "<a '\">", "<script>x</script ", "<ul><li>x"])
+def test_broken_pages_take_time_in_proportion(page):
+    """Made-up pages of one tag over and over, which would take minutes if open elements were searched one by one."""
+    n = 200_000 // len(page)
+    assert main_text(page * n).count("x") <= n
+
+
+def test_inline_elements_are_not_closed_from_inside_a_block():
+    page = "<i><div>" + "<b>" * 50_000 + "</i>" * 50_000 + "text</div></i>"
+    assert main_text(page) == "text"
