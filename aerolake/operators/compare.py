@@ -2,8 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+
+def content_digest(df: DataFrame) -> Column:
+    """An aggregate over rows of ``df``: how many there are, and two sums of
+    64-bit hashes of their values.
+
+    Equal sets of rows give equal digests whatever their order, repeats counted.
+    A changed, lost or doubled row changes the digest but for a chance of about
+    1 in 2**128.  Only one row per task and group moves, never the data.
+    """
+    values = []
+    for field in df.schema.fields:
+        value = F.col(f"`{field.name}`")
+        # The hash passes over NULLs, so their places are hashed too; text keeps those inside nested values.
+        nested = isinstance(field.dataType, (ArrayType, MapType, StructType))
+        values += [value.isNull(), F.to_json(F.struct(value), {"ignoreNullFields": "false"}) if nested else value]
+    sums = [F.sum(F.xxhash64(F.lit(seed), *values).cast("decimal(19,0)")).alias(f"sum_{seed}") for seed in (1, 2)]
+    return F.struct(F.count(F.lit(1)).alias("rows"), *sums)
 
 
 def multiset_difference(expected: DataFrame, actual: DataFrame) -> DataFrame:

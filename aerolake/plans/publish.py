@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from aerolake import session
 from aerolake.functions.scalar import weekday_hour
-from aerolake.operators.compare import multiset_difference
+from aerolake.operators.compare import content_digest, multiset_difference
 from aerolake.plans.delay_rating import delay_rating_summary
 from aerolake.schemas import DELAY_RATING_SUMMARY, FEEDBACK
 from aerolake.sinks import writers
@@ -28,7 +28,8 @@ def partitioned_departures(departures: DataFrame, path: str, codec: str = "snapp
 
 def publish_and_verify(spark: SparkSession, computed: DataFrame, out_dir: str) -> DataFrame:
     """Publish ``computed`` as Parquet and as CSV under ``out_dir``, read
-    both back with its schema and compare each with it as multisets.
+    both back with its schema and compare each with it as multisets: by digest,
+    which moves no rows, and only where the digests differ row by row.
 
     Returns one row per format (rows_written, missing_rows, extra_rows) and
     raises :class:`PublishMismatch` when either copy differs.  The computed
@@ -38,6 +39,7 @@ def publish_and_verify(spark: SparkSession, computed: DataFrame, out_dir: str) -
     """
     rows = computed.checkpoint(eager=True)
     schema = rows.schema
+    digest = rows.agg(content_digest(rows)).first()
     results = []
     counts = {}
     for fmt in ("parquet", "csv"):
@@ -48,8 +50,9 @@ def publish_and_verify(spark: SparkSession, computed: DataFrame, out_dir: str) -
         else:
             counts[fmt] = writers.count_written(rows, lambda df, p=path: writers.write_csv(df, p))
             back = read_csv(spark, path, schema)
-        diff = multiset_difference(rows, back).first()
-        results.append((fmt, counts[fmt], int(diff["missing_rows"]), int(diff["extra_rows"])))
+        same = back.agg(content_digest(back)).first() == digest
+        missing, extra = (0, 0) if same else multiset_difference(rows, back).first()
+        results.append((fmt, counts[fmt], missing, extra))
     report = spark.createDataFrame(results, "format string, rows_written bigint, "
                                             "missing_rows bigint, extra_rows bigint")
     bad = [r for r in results if r[2] or r[3]]
