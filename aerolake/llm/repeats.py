@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
@@ -210,10 +211,18 @@ def repeated_starts(regions: DataFrame, found: DataFrame) -> DataFrame:
     return stored(by_text.join(keys, "text_id").groupBy(KEY).agg(F.first(STARTS).alias(STARTS)), "repeated-starts")
 
 
-def covered(starts: list[list[dict]] | None, length: int, count: int) -> np.ndarray:
-    """For each of ``count`` items of a text, whether a repeated window covers it."""
-    change = np.zeros(count + 1, np.int64)
-    for run in (r for runs in starts or () for r in runs):
-        change[run["first"]] += 1
-        change[run["last"] + length] -= 1
-    return np.cumsum(change[:-1]) > 0
+def covered(starts: pa.Array, length: int, first: np.ndarray) -> np.ndarray:
+    """Whether a repeated window covers each item of several texts, those of
+    text i from first[i] to first[i + 1], with ``starts`` as STARTS has them."""
+    lists = pc.list_flatten(starts)
+    runs = pc.list_flatten(lists)
+    text = pc.list_parent_indices(starts).to_numpy()[pc.list_parent_indices(lists).to_numpy()]
+    change = np.zeros(first[-1] + 1, np.int32)
+    np.add.at(change, first[text] + pc.struct_field(runs, "first").to_numpy(), 1)
+    np.add.at(change, first[text] + pc.struct_field(runs, "last").to_numpy() + length, -1)
+    return np.cumsum(change, out=change)[:-1] > 0
+
+
+def count_by_text(marks: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """How many items of each text are marked."""
+    return np.diff(np.searchsorted(np.flatnonzero(marks), first))

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from aerolake.llm.repeats import (
-    KEY, STARTS, Sequence, candidate_regions, covered, group_windows, region_contents, repeated_anchors, repeated_starts, stored,
+    KEY, STARTS, Sequence, candidate_regions, count_by_text, covered, group_windows, region_contents, repeated_anchors, repeated_starts, stored,
     window_hashes, with_key,
 )
 from aerolake.llm.sketch import chosen_items
-from aerolake.llm.text import SpanHash, add_columns, text_of, word_hashes, words_of
+from aerolake.llm.text import SpanHash, Text, Words, add_columns, text_of, word_hashes, words_of
 from aerolake.sources.tables import read_table
 
 #: Words of an anchor.
@@ -33,6 +33,25 @@ def _words(part: pa.RecordBatch) -> Sequence:
     return Sequence(SpanHash(word_hashes(text, words)), words.first)
 
 
+def joined(text: Text, words: Words, kept: np.ndarray) -> pa.Array:
+    """For each text, those of its words that are numbered in ``kept``, in order, joined by one space."""
+    if not len(kept):
+        return pa.array([""] * (len(words.first) - 1), pa.string())
+    before = np.searchsorted(kept, words.first)
+    more = np.ones(len(kept), bool)
+    more[before[1:][before[1:] > 0] - 1] = False
+    starts, ends = words.starts[kept], words.ends[kept]
+    # A word that another one follows takes along the white space right after it.
+    data = text.data.copy()
+    data[ends[more]] = ord(" ")
+    change = np.zeros(len(data) + 2, np.int8)
+    change[starts] += 1
+    change[ends + more] -= 1
+    data = data[np.cumsum(change, out=change)[:len(data)] > 0]
+    offsets = np.append(0, np.cumsum(ends + more - starts))[before].astype(np.int32)
+    return pa.StringArray.from_buffers(len(before) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+
+
 def remove_repeated_words(docs: DataFrame, length: int = 35, drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``: its words,
     joined by one space, without those in a window of ``length`` words that
@@ -64,15 +83,8 @@ def remove_repeated_words(docs: DataFrame, length: int = 35, drop: tuple[str, ..
     def make(part: pa.RecordBatch) -> list[pa.Array]:
         text = text_of(part.column("text"))
         words = words_of(text)
-        raw = text.data.tobytes()
-        kept, removed = [], []
-        for i, starts in enumerate(part.column(STARTS).to_pylist()):
-            a, b = words.first[i], words.first[i + 1]
-            gone = covered(starts, length, b - a)
-            removed.append(int(gone.sum()))
-            left = np.flatnonzero(~gone) + a
-            kept.append(b" ".join([raw[s:e] for s, e in zip(words.starts[left].tolist(), words.ends[left].tolist())]).decode())
-        return [pa.array(np.diff(words.first)), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
+        gone = covered(part.column(STARTS), length, words.first)
+        return [pa.array(np.diff(words.first)), pa.array(count_by_text(gone, words.first)), joined(text, words, np.flatnonzero(~gone))]
 
     return add_columns(marked, RESULT, make, (KEY, STARTS, *drop))
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from aerolake.llm.repeats import (
-    KEY, STARTS, Sequence, candidate_regions, covered, group_windows, region_contents, repeated_anchors, repeated_starts, stored,
+    KEY, STARTS, Sequence, candidate_regions, count_by_text, covered, group_windows, region_contents, repeated_anchors, repeated_starts, stored,
     window_hashes, with_key,
 )
 from aerolake.llm.text import SpanHash, add_columns, parts, text_of
@@ -208,18 +208,18 @@ def remove_repeated_bytes(docs: DataFrame, length: int = 200, whole_characters:
 
     def make(part: pa.RecordBatch) -> list[pa.Array]:
         data, rows = text_of(part.column("text"))
-        out = []
-        for i, starts in enumerate(part.column(STARTS).to_pylist()):
-            own = data[rows[i]:rows[i + 1]]
-            if not starts:
-                out.append((len(own), 0, 0, own.tobytes()))
-                continue
-            gone = covered(starts, length, len(own))
-            if whole_characters:
-                heads = np.flatnonzero((own & 0xC0) != 0x80)
-                gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(np.append(heads, len(own))))
-            out.append((len(own), int(gone.sum()), int((np.diff(gone.astype(np.int8), prepend=0) > 0).sum()), own[~gone].tobytes()))
-        return [pa.array(c, pa.binary() if i == 3 else pa.int64()) for i, c in enumerate(zip(*out))]
+        gone = covered(part.column(STARTS), length, rows)
+        if whole_characters and gone.any():
+            heads = np.flatnonzero((data & 0xC0) != 0x80)
+            gone = np.repeat(np.logical_or.reduceat(gone, heads), np.diff(np.append(heads, len(data))))
+        removed = count_by_text(gone, rows)
+        begins = gone.copy()
+        begins[1:] &= ~gone[:-1]
+        first = rows[:-1][np.diff(rows) > 0]
+        begins[first] = gone[first]
+        offsets = (rows - np.append(0, np.cumsum(removed))).astype(np.int32)
+        kept = pa.Array.from_buffers(pa.binary(), len(removed), [None, pa.py_buffer(offsets), pa.py_buffer(data[~gone])])
+        return [pa.array(np.diff(rows)), pa.array(removed), pa.array(count_by_text(begins, rows)), kept]
 
     return add_columns(marked, RESULT, make, (KEY, STARTS, *drop))
 
