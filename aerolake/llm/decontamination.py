@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
-from aerolake.llm.text import SpanHash, Text, parts, text_of, word_hashes, words_of
+from aerolake.llm.text import SpanHash, Text, in_small_batches, parts, text_of, word_hashes, words_of
 from aerolake.sources.tables import read_table
 
 #: Words of a seed, at least and at most.
@@ -150,7 +150,7 @@ def _matches(part: pa.RecordBatch, block: Block, least: float) -> Iterator[tuple
 
 
 def _blocks(docs: DataFrame, benchmark: DataFrame) -> Iterator[Block]:
-    ids, texts, size = [], [], 0
+    docs, ids, texts, size = in_small_batches(docs), [], [], 0
     for row in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         ids.append(row.item_id)
         texts.append(row.text)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
 from aerolake.llm.sketch import RepeatedItems, repeated_items
-from aerolake.llm.text import SpanHash, mixed, parts
+from aerolake.llm.text import SpanHash, in_small_batches, mixed, parts
 from aerolake.session import new_work_dir
 
 #: Columns for a text's identity and its repeated windows, named not to meet those of a table.
@@ -72,34 +72,39 @@ def _regions(items: Sequence, length: int, gram: int) -> Regions:
     total = int(count.sum())
     if not total:
         return Regions(*(np.zeros(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, bool)))
-    text = np.repeat(np.arange(len(count)), count)
-    start = np.arange(total) + (items.first[:-1] - np.cumsum(count) + count)[text]
+    # Numbers of items fit in 32 bits; there is one for each window, so their size counts.
+    start = np.repeat((items.first[:-1] - np.cumsum(count) + count).astype(np.int32), count)
+    start += np.arange(total, dtype=np.int32)
     # The upper half of a gram's hash ranks it, the lower half of the number is its place: the leftmost smallest wins.
-    least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+    least = grams & np.uint64(0xFFFFFFFF00000000)
+    least |= np.arange(len(grams), dtype=np.uint32)
     width, done = length - gram + 1, 1
     while done < width:
         step = min(done, width - done)
-        least = np.minimum(least[:-step], least[step:])
+        np.minimum(least[:-step], least[step:], out=least[:-step])
+        least = least[:-step]
         done += step
-    elected = (least[start] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    elected = least.astype(np.uint32)[start]
     del least
     moved = np.concatenate([[True], elected[1:] != elected[:-1]])
-    edge = np.concatenate([[True], text[1:] != text[:-1]])
+    edge = np.zeros(total, bool)
+    edge[(np.cumsum(count) - count)[count > 0]] = True
     place = np.flatnonzero(moved | edge)
     anchor = grams[elected[place]]
     # Neighbours with one anchor are one region, cut into pieces of bounded size.
     first = np.concatenate([[True], anchor[1:] != anchor[:-1]]) | edge[place]
     new, windows = place[first], np.diff(np.append(place[first], total))
-    count = -(-windows // PIECE)
-    part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    new, windows = np.repeat(new, count) + part * PIECE, np.minimum(np.repeat(windows, count) - part * PIECE, PIECE)
-    moves = np.concatenate([[0], np.cumsum(moved)])
-    return Regions(text[new], start[new], windows, grams[elected[new]], moves[new + windows] - moves[new + 1] > 0)
+    pieces = -(-windows // PIECE)
+    part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    new, windows = np.repeat(new, pieces) + part * PIECE, np.minimum(np.repeat(windows, pieces) - part * PIECE, PIECE)
+    text, moves = np.searchsorted(np.cumsum(count), new, "right"), np.flatnonzero(moved)
+    again = np.searchsorted(moves, new + windows) > np.searchsorted(moves, new + 1)
+    return Regions(text, start[new].astype(np.int64), windows, grams[elected[new]], again)
 
 
 def with_key(docs: DataFrame) -> DataFrame:
     """``docs`` with the identity of each text: the MD5 of its bytes."""
-    return docs.withColumn(KEY, F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))))
+    return in_small_batches(docs).withColumn(KEY, F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary"))))
 
 
 def stored(frame: DataFrame, name: str) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 PART_BYTES = 2 << 20
+#: Bytes of a batch that Spark sends to Python; by itself it sends 10,000 rows, however long their texts.
+BATCH_BYTES = 4 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -43,6 +45,16 @@ class Words(NamedTuple):
     first: np.ndarray
 
 
+def in_small_batches(frame: DataFrame) -> DataFrame:
+    """``frame``, whose session from now on sends batches of about
+    ``BATCH_BYTES`` to Python, unless it has a limit of its own.  A task holds
+    several batches at once, on both sides."""
+    conf, limit = frame.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(limit, None) is None:
+        conf.set(limit, str(BATCH_BYTES))
+    return frame
+
+
 def parts(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in slices of about ``PART_BYTES`` of ``column``."""
     for batch in batches:
@@ -85,9 +97,12 @@ def words_of(text: Text) -> Words:
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values."""
-    values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(31))
+    values = values ^ (values >> np.uint64(30))
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= values >> np.uint64(27)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= values >> np.uint64(31)
+    return values
 
 
 def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +121,8 @@ class SpanHash:
     def __init__(self, values: np.ndarray):
         up, self.down = powers(len(values) + 1)
         self.sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * up[:-1], dtype=np.uint64, out=self.sums[1:])
+        np.multiply(values, up[:-1], out=self.sums[1:])
+        np.cumsum(self.sums, out=self.sums)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         spans = (self.sums[ends] - self.sums[starts]) * self.down[starts]
@@ -123,7 +139,10 @@ class SpanHash:
         n = len(self.sums) - length
         if n <= 0:
             return np.zeros(0, np.uint64)
-        return mixed((self.sums[length:] - self.sums[:n]) * self.down[:n] + np.uint64(length))
+        spans = self.sums[length:] - self.sums[:n]
+        spans *= self.down[:n]
+        spans += np.uint64(length)
+        return mixed(spans)
 
 
 def word_hashes(text: Text, words: Words) -> np.ndarray:
@@ -157,4 +176,4 @@ def add_columns(frame: DataFrame, new: StructType, make: Callable[[pa.RecordBatc
         for part in parts(batches, column):
             yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), *make(part)], names=schema.names)
 
-    return frame.mapInArrow(run, schema)
+    return in_small_batches(frame).mapInArrow(run, schema)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 
 from aerolake.llm.decontamination import GAP, OTHER, SAME, align, find_contamination, plain_words, remove_contaminated
+from aerolake.llm.text import BATCH_BYTES
 
 WORDS = st.lists(st.integers(0, 3), min_size=1, max_size=9)
 
@@ -69,3 +70,16 @@ def test_empty_tables(tables):
     assert find_contamination(docs, benchmark.limit(0)).count() == 0
     assert find_contamination(docs.limit(0), benchmark).count() == 0
     assert remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_long_texts_come_in_small_batches(spark, tables):
+    _, benchmark = tables
+    docs = spark.range(0, 4000, 1, 1).selectExpr("id AS doc_id", "repeat(concat(id, ' words '), 500) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    remove_contaminated(docs, benchmark)
+    found = [row.size for row in docs.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) > 4 * BATCH_BYTES and max(found) < 1.5 * BATCH_BYTES
